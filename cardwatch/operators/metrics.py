@@ -144,12 +144,10 @@ def pr_auc(df: DataFrame, group: list[str], label: str = "is_fraud",
     prev_tp, prev_fp = tp - F.col("_pos"), fp - F.col("_neg")
     precision = tp / (tp + fp)
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(precision)
-    totals = Window.partitionBy(*group)
-    run = run.withColumn("_p_all", F.sum("_pos").over(totals))
-    area = (tp - prev_tp) / F.col("_p_all") * (precision + prev_precision) / 2
-    return run.groupBy(*group).agg(
-        F.max("_p_all").alias("_p"), F.sum(area).alias("_area")).select(
-        *group, F.when(F.col("_p") > 0, F.col("_area")).cast("double").alias("pr_auc"))
+    step = (tp - prev_tp).cast("double") * (precision + prev_precision) / 2
+    per_group = run.groupBy(*group).agg(F.sum("_pos").alias("_p"), F.sum(step).alias("_num"))
+    return per_group.select(
+        *group, F.when(F.col("_p") > 0, F.col("_num") / F.col("_p")).cast("double").alias("pr_auc"))
 
 
 def threshold_sweep(df: DataFrame, group: list[str], label: str = "is_fraud",

@@ -58,8 +58,8 @@ def customer_timeline(rows: DataFrame,
     """
     width = bucket_seconds
     for name, length in frames:
-        if length % width or length // width < 2:
-            raise ValueError(f"frame {name} must span at least two whole buckets")
+        if length % width or length < width:
+            raise ValueError(f"frame {name} must be a whole number of buckets")
     payload = rows.columns
     base = (rows
             .withColumn("_s", F.unix_seconds(F.col("timestamp")))
@@ -73,6 +73,10 @@ def customer_timeline(rows: DataFrame,
     by_bucket = Window.partitionBy(CUSTOMER).orderBy("_b")
     summary_cols = [F.lag("_max_us").over(by_bucket).alias("_prev_bucket_us")]
     for name, length in frames:
+        if length // width == 1:
+            summary_cols += [F.lit(None).cast("long").alias(f"_full_n_{name}"),
+                             F.lit(None).cast("decimal(28,2)").alias(f"_full_tot_{name}")]
+            continue
         whole = by_bucket.rangeBetween(-(length // width - 1), -1)
         summary_cols += [F.sum("_n").over(whole).alias(f"_full_n_{name}"),
                          F.sum("_tot").over(whole).alias(f"_full_tot_{name}")]

@@ -1,4 +1,5 @@
 -- Serving features over clean transactions, with plain range frames.
+-- needs: clean_transactions
 -- Expects a view clean_transactions (see clean_transactions.sql) and cardholders.
 WITH base AS (
     SELECT c.*, h.customer_age, h.customer_home_city, h.home_lat, h.home_lon,
