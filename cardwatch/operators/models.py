@@ -190,6 +190,21 @@ def score(rows: DataFrame, bundle: Bundle, kind: str | None = None,
     return probability(model, assembled).select("transaction_id", "fraud_probability")
 
 
+def score_stream_rows(rows: DataFrame, bundle: Bundle, model, carry: list[str]) -> DataFrame:
+    """Probability, decision and threshold for feature rows (batch or streaming)."""
+    from cardwatch.operators.model_inputs import _filled, INPUT_TYPES, check_model_inputs
+    check_model_inputs(rows, bundle.features)
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    inputs = rows.select("transaction_id", *carry,
+                         *[_filled(n, INPUT_TYPES.get(n, types[n])) for n in bundle.features])
+    assembled = VectorAssembler(inputCols=bundle.features, outputCol=FEATURES).transform(inputs)
+    t = F.lit(float(bundle.threshold))
+    return probability(model, assembled).select(
+        "transaction_id", *carry, "fraud_probability",
+        F.when(F.col("fraud_probability") >= t, 1).otherwise(0).alias("is_fraud_predicted"),
+        t.alias("threshold_used"))
+
+
 def append_run_log(spark: SparkSession, log_path: str, run_id: str, model: str,
                    entries: dict[str, float | str], kind: str) -> None:
     """Append name/value pairs (parameters or metrics) of one run to the run log table."""
