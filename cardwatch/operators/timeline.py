@@ -88,16 +88,21 @@ def customer_timeline(rows: DataFrame,
     if customer_attributes is not None:
         summary = summary.join(customer_attributes, CUSTOMER, "left")
 
-    # Real rows plus one shifted halo copy per frame, all partitioned by (customer, bucket).
-    real = base.select(*payload, "_b", F.col("_s").alias("_t"), "_us", "_amt",
-                       F.lit(0).alias("_kind"))
-    halos = [base.select(F.col(CUSTOMER), (F.col("_b") + length // width).alias("_b"),
-                         (F.col("_s") + length).alias("_t"), "_amt",
-                         F.lit(i + 1).alias("_kind"))
-             for i, (_, length) in enumerate(frames)]
-    expanded = real
-    for halo in halos:
-        expanded = expanded.unionByName(halo, allowMissingColumns=True)
+    # Real rows plus one shifted halo copy per frame, made by one explode so the
+    # input is read once and shuffled once by (customer, bucket).  Halo copies
+    # carry only what the frames need; their other columns are null.
+    shifts = [(0, 0, 0)] + [(i + 1, length // width, length)
+                            for i, (_, length) in enumerate(frames)]
+    copies = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.lit(db).cast("long").alias("db"),
+                 F.lit(dt).cast("long").alias("dt"))
+        for k, db, dt in shifts]))
+    exploded = base.select(*payload, "_b", "_s", "_us", "_amt", copies.alias("_x"))
+    own = F.col("_x.kind") == 0
+    expanded = exploded.select(
+        *[F.col(c) if c == CUSTOMER else F.when(own, F.col(c)).alias(c) for c in payload],
+        (F.col("_b") + F.col("_x.db")).alias("_b"), (F.col("_s") + F.col("_x.dt")).alias("_t"),
+        F.when(own, F.col("_us")).alias("_us"), "_amt", F.col("_x.kind").alias("_kind"))
 
     in_bucket = Window.partitionBy(CUSTOMER, "_b")
     before = in_bucket.orderBy("_t", "_us", TXN).rowsBetween(Window.unboundedPreceding, -1)

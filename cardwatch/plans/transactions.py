@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import (cents, haversine_km, money_sum, utc_date, utc_hour,
                                          weekday_sunday_1)
 from cardwatch.operators import cleaning, features
-from cardwatch.session import fresh_path, use_utc
+from cardwatch.session import fresh_path, shared_folder, use_utc
 from cardwatch.sources import tables
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -139,9 +139,16 @@ def hot_customers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def build_serving_features(spark: SparkSession, data_dir: str,
                            bucket_seconds: int = 3600) -> DataFrame:
-    """Serving features over the whole log, as a lazy plan."""
+    """Serving features over the whole log.
+
+    The clean transactions feed both the per-row timeline and its per-bucket
+    summary, so they are checkpointed to the shared folder first: the log is
+    scanned, parsed and deduplicated once, and the lineage is cut.
+    """
     use_utc(spark)
-    return features.serving_features(_clean(spark, data_dir), tables.cardholders(spark, data_dir),
+    shared_folder(spark)
+    clean = _clean(spark, data_dir).checkpoint()
+    return features.serving_features(clean, tables.cardholders(spark, data_dir),
                                      bucket_seconds=bucket_seconds)
 
 
