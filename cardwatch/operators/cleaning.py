@@ -48,16 +48,20 @@ def parse_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
     Adds ``is_object`` and the nine payload fields (``timestamp`` still text as
     ``timestamp_text``).  Columns named in ``keep`` are carried along.
+
+    The parse result passes through a one-row ``inline``: filters on the parsed
+    fields then stay above the generator, so each value is parsed once instead
+    of once more for every pushed-down predicate.
     """
     text = utf8_text(F.col("value"))
     carried = [F.col(c) for c in (keep or [])]
-    parsed = messages.select(*carried, text.alias("_text"))
-    payload = F.from_json(F.col("_text"), PAYLOAD_SCHEMA)
+    parsed = messages.select(*carried, F.inline(F.array(F.struct(
+        is_json_object(text).alias("is_object"),
+        F.from_json(text, PAYLOAD_SCHEMA).alias("_p")))))
     return parsed.select(
-        *[F.col(c) for c in (keep or [])],
-        is_json_object(F.col("_text")).alias("is_object"),
-        *[payload[f].alias("timestamp_text" if f == "timestamp" else f) for f in PAYLOAD_FIELDS],
-    )
+        *carried, "is_object",
+        *[F.col("_p")[f].alias("timestamp_text" if f == "timestamp" else f)
+          for f in PAYLOAD_FIELDS])
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:

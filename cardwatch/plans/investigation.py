@@ -17,7 +17,7 @@ from cardwatch.operators.ranking import global_row_number
 from cardwatch.operators.features import SERVING_COLUMNS
 from cardwatch.operators.scores import current_score
 from cardwatch.plans.transactions import build_serving_features
-from cardwatch.session import use_utc
+from cardwatch.session import shared_folder, use_utc
 from cardwatch.sources import tables
 
 VIEW_COLUMNS = SERVING_COLUMNS + ["fraud_probability", "is_fraud_predicted", "threshold_used",
@@ -84,6 +84,8 @@ def transactions_in_range(spark: SparkSession, data_dir: str, date_range: str =
             "is_fraud_predicted"]
     if date_range == "all":
         return view.select(*cols)
+    shared_folder(spark)
+    view = view.select(*cols).checkpoint()
     if as_of is None:
         as_of = view.agg(F.max("timestamp")).first()[0]
     if as_of is None:

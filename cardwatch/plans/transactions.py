@@ -119,8 +119,9 @@ def hot_customers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     Only the k largest counts reach the driver: ranks follow from them, since
     every customer ranked above a selected one is itself selected.
     """
+    shared_folder(spark)
     counts = _clean(spark, data_dir).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("transactions"))
+        F.count(F.lit(1)).alias("transactions")).checkpoint()
     top = [r[0] for r in counts.select("transactions")
            .orderBy(F.col("transactions").desc()).limit(k).collect()]
     if not top:

@@ -90,8 +90,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    Parsing the log is CPU-heavy; a log landed as a few large row groups would
+    otherwise be parsed by a few tasks.  Inputs that already have enough splits
+    (any large log) are left alone, so they are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "payment_messages")
+    return spread(read_table(spark, data_dir, "payment_messages"))
 
 
 def cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
