@@ -70,27 +70,3 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Jobs with pandas functions (stateful stream operators) run them in Python
-    workers, which import the functions by module.  The package is zipped once
-    per session into the shared folder and added with ``addPyFile``.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    if getattr(sc, "_cardwatch_shipped", False):
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_folder(spark), f"cardwatch-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    path = os.path.join(folder, name)
-                    arc = os.path.join("cardwatch", os.path.relpath(path, package_dir))
-                    zf.write(path, arc)
-    sc.addPyFile(target)
-    sc._cardwatch_shipped = True

@@ -9,20 +9,14 @@ failure) resumes from the checkpoint without repeating rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwatch.operators import cleaning
-from cardwatch.session import ship_library
 from cardwatch.sources.messages import decode_messages
 from cardwatch.streaming.sources import job_folder, run_available, table_stream
 
-LATENESS = "7 days"
-LATENESS_MS = 7 * 86400 * 1000
+LATENESS_SECONDS = 7 * 86400
 
 
 def _append(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> str:
@@ -97,63 +91,80 @@ def score_trend(spark: SparkSession, source: str, version: int = 1) -> DataFrame
     return _updates(trend, folder, ["model_version", "window_start"])
 
 
-ALERT_SCHEMA = ("transaction_id string, model_version string, fraud_probability double, "
-                "threshold_used double, scored_at timestamp")
+def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_col: str,
+                   columns: list[str], retention_seconds: int | None = None) -> DataFrame:
+    """Emit, once per key, the first row in ``order``; keys seen in earlier batches are skipped.
+
+    Each micro-batch keeps its first row per key (``row_number() == 1``, with
+    a partial limit before the shuffle), drops keys already in the seen-keys
+    table and appends the rest.  The seen-keys table is partitioned by event
+    date; with a retention, keys older than the latest earlier event time
+    minus the retention are no longer read (partition pruning keeps the
+    anti-join bounded).  A replayed batch reads only keys of earlier batches
+    and overwrites its own output, so it emits the same rows again, not more.
+    """
+    output = os.path.join(folder, "output")
+    seen_path = os.path.join(folder, "seen")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        w = Window.partitionBy(key).orderBy(*order)
+        firsts = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+                  .drop("_r"))
+        if os.path.exists(seen_path):
+            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
+            if retention_seconds is not None:
+                latest = seen.agg(F.max("_event")).first()[0]
+                if latest is not None:
+                    since = F.lit(latest) - F.expr(f"INTERVAL {retention_seconds} SECONDS")
+                    seen = seen.where((F.col("_date") >= F.to_date(since))
+                                      & (F.col("_event") >= since))
+            firsts = firsts.join(seen.select(key).distinct(), key, "left_anti")
+        firsts = firsts.select(*columns)
+        done = os.path.join(output, f"batch_id={batch_id}")
+        firsts.write.mode("overwrite").parquet(done)
+        written = spark.read.parquet(done)
+        (written.select(key, F.col(event_col).alias("_event"),
+                        F.to_date(F.col(event_col)).alias("_date"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").partitionBy("_date")
+         .parquet(os.path.join(seen_path, f"b={batch_id}")))
+
+    run_available(stream.writeStream.foreachBatch(per_batch)
+                  .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+                  .trigger(availableNow=True).start())
+    spark = stream.sparkSession
+    if not os.path.exists(output):
+        return spark.createDataFrame([], stream.select(*columns).schema)
+    return spark.read.parquet(output).select(*columns)
 
 
-def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest alerting score of a transaction once; remember that it alerted."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches)).sort_values(["scored_at", "model_version"])
-    state.update((True,))
-    yield rows.head(1)[["transaction_id", "model_version", "fraud_probability",
-                        "threshold_used", "scored_at"]]
+ALERT_COLUMNS = ["transaction_id", "model_version", "fraud_probability", "threshold_used",
+                 "scored_at"]
 
 
 def alerts(spark: SparkSession, source: str, version: int = 1) -> DataFrame:
     """One alert per transaction: its first score at or above the version's threshold."""
-    ship_library(spark)
     folder = job_folder(spark, "alerts", source, version)
     alerting = (table_stream(spark, source, "model_scores")
                 .where(F.col("fraud_probability").isNotNull()
-                       & (F.col("fraud_probability") >= F.col("threshold_used")))
-                .select("transaction_id", "model_version", "fraud_probability", "threshold_used",
-                        "scored_at"))
-    out = alerting.groupBy("transaction_id").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout)
-    return spark.read.schema(ALERT_SCHEMA).parquet(_append(out, folder))
+                       & (F.col("fraud_probability") >= F.col("threshold_used"))))
+    return _first_per_key(alerting, folder, "transaction_id",
+                          [F.col("scored_at").asc(), F.col("model_version").asc()],
+                          "scored_at", ALERT_COLUMNS)
 
 
-CLEAN_SCHEMA = ("transaction_id string, timestamp timestamp, customer_id string, amount double, "
-                "merchant_category string, device_type string, transaction_city string, "
-                "latitude double, longitude double")
 ARRIVAL = ["appended_at", "partition", "offset"]
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first valid copy of a transaction id in arrival order; forget it after lateness."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches))
-    if state.exists:
-        return
-    first = rows.sort_values(ARRIVAL).head(1)
-    event_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
-    state.update((True,))
-    state.setTimeoutTimestamp(max(event_ms + LATENESS_MS, state.getCurrentWatermarkMs() + 1))
-    yield first[cleaning.CLEAN_COLUMNS]
-
-
 def dedup_transactions(spark: SparkSession, source: str, version: int = 1) -> DataFrame:
-    """Valid transactions, keeping the first copy of each id that arrives."""
-    ship_library(spark)
+    """Valid transactions, keeping the first copy of each id that arrives.
+
+    Ids are remembered for the lateness bound (7 days of event time).
+    """
     folder = job_folder(spark, "dedup_transactions", source, version)
     records = table_stream(spark, source, "payment_messages").withColumnRenamed(
         "timestamp", "appended_at")
     valid = cleaning.valid_trimmed(cleaning.parse_payload(records, keep=ARRIVAL), keep=ARRIVAL)
-    out = (valid.withWatermark("timestamp", LATENESS).groupBy("transaction_id")
-           .applyInPandasWithState(_first_copy, CLEAN_SCHEMA, "seen boolean", "append",
-                                   GroupStateTimeout.EventTimeTimeout))
-    return spark.read.schema(CLEAN_SCHEMA).parquet(_append(out, folder))
+    return _first_per_key(valid, folder, "transaction_id", [F.col(c).asc() for c in ARRIVAL],
+                          "timestamp", cleaning.CLEAN_COLUMNS, retention_seconds=LATENESS_SECONDS)
