@@ -189,9 +189,11 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
                       "f1_score", "roc_auc", "pr_auc")
 
 
-def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_transactions(spark: SparkSession, data_dir: str,
+                       forest: M.ForestParams = M.ForestParams(),
+                       boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Score every serving feature row with the bundle; write and return the predictions."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, forest, boosted)
     bundle = M.load_bundle(spark, run.bundle.path)
     feats = build_serving_features(spark, data_dir)
     t = F.lit(float(bundle.threshold))
@@ -205,11 +207,12 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_score(spark: SparkSession, data_dir: str, w_forest: float = 0.5,
-                   w_boosted: float = 0.5) -> DataFrame:
+                   w_boosted: float = 0.5, forest: M.ForestParams = M.ForestParams(),
+                   boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Weighted mean of forest and boosted probabilities per serving transaction."""
     if abs(w_forest + w_boosted - 1.0) > 1e-9 or min(w_forest, w_boosted) < 0:
         raise ValueError("ensemble weights must be non-negative and sum to 1")
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, forest, boosted)
     bundle = run.bundle
     feats = build_serving_features(spark, data_dir)
     inputs = model_inputs(feats, bundle.features)
@@ -226,9 +229,11 @@ def ensemble_score(spark: SparkSession, data_dir: str, w_forest: float = 0.5,
          + F.lit(w_boosted) * F.col("boosted_probability")).alias("ensemble_probability"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str,
+                       forest: M.ForestParams = M.ForestParams(),
+                       boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Normalised impurity importance of each model input, ranked per model."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, forest, boosted)
     rows = []
     for kind in M.MODEL_KINDS:
         model = M.load_model(kind, run.bundle.model_path(kind))
@@ -246,10 +251,16 @@ TUNE_SIZES = [50, 100, 200]
 
 
 def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
-               depths: list[int] = TUNE_DEPTHS, sizes: list[int] = TUNE_SIZES) -> DataFrame:
-    """Grid search on time-ordered folds of the fitted rows; mean validation ROC area."""
+               depths: list[int] = TUNE_DEPTHS, sizes: list[int] = TUNE_SIZES,
+               forest: M.ForestParams = M.ForestParams(),
+               boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
+    """Grid search on time-ordered folds of the fitted rows; mean validation ROC area.
+
+    ``forest`` and ``boosted`` select the training run whose fitted rows are
+    searched; the grid sets depth and size, the other settings come from them.
+    """
     from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, forest, boosted)
     rows = spark.read.parquet(run.fitted_path)
     numbered = global_row_number(rows, [F.col("timestamp").asc(), F.col("transaction_id").asc()],
                                  "_pos")
@@ -264,14 +275,14 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
         weighted = M.with_class_weights(data, kind).withColumn(M.LABEL,
                                                                F.col(M.LABEL).cast("double"))
         if kind == "forest":
-            base = M.ForestParams()
+            base = forest
             learner = RandomForestClassifier(
                 labelCol=M.LABEL, featuresCol=M.FEATURES, weightCol=M.WEIGHT,
                 minInstancesPerNode=base.min_instances_per_node,
                 featureSubsetStrategy=base.feature_subset, seed=base.seed)
             size_param = learner.numTrees
         else:
-            base = M.BoostedParams()
+            base = boosted
             learner = GBTClassifier(
                 labelCol=M.LABEL, featuresCol=M.FEATURES, weightCol=M.WEIGHT,
                 stepSize=base.step_size, subsamplingRate=base.subsampling_rate,

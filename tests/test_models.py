@@ -79,3 +79,38 @@ def test_model_input_contract(spark, run):
     out = model_inputs(feats)
     assert out.columns[0] == "transaction_id" and len(out.columns) == 23
     assert out.where(F.col("risk_score").isNull() | F.col("time_diff_from_last_txn").isNull()).count() == 0
+
+
+def test_tune_model_small_grid(spark, run):
+    folder, _ = run
+    out = jobs.tune_model(spark, folder, depths=[2, 3], sizes=[3, 5],
+                          forest=SMALL_FOREST, boosted=SMALL_BOOSTED)
+    rows = out.collect()
+    assert len(rows) == 8
+    for kind in M.MODEL_KINDS:
+        mine = [r for r in rows if r["model"] == kind]
+        assert sum(r["best"] for r in mine) == 1
+        best = [r for r in mine if r["best"]][0]
+        assert best["roc_auc"] == max(r["roc_auc"] for r in mine)
+        assert all(0.0 <= r["roc_auc"] <= 1.0 for r in mine)
+
+
+
+def test_feature_importance_ensemble_and_scoring(spark, run):
+    folder, training = run
+    imp = jobs.feature_importance(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()
+    assert len(imp) == 44
+    for kind in M.MODEL_KINDS:
+        mine = [r for r in imp if r["model"] == kind]
+        assert sum(r["importance"] for r in mine) == pytest.approx(1.0)
+        for r in mine:
+            assert r["rank"] == 1 + sum(1 for o in mine if o["importance"] > r["importance"])
+    ens = jobs.ensemble_score(spark, folder, forest=SMALL_FOREST, boosted=SMALL_BOOSTED).collect()
+    for r in ens:
+        lo, hi = sorted([r["forest_probability"], r["boosted_probability"]])
+        assert lo - 1e-12 <= r["ensemble_probability"] <= hi + 1e-12
+    preds = jobs.score_transactions(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()
+    assert len(preds) == len(ens)
+    assert all(r["is_fraud_predicted"] == int(r["fraud_probability"] >= r["threshold_used"])
+               for r in preds)
+    assert {r["threshold_used"] for r in preds} == {training.bundle.threshold}
