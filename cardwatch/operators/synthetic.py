@@ -74,10 +74,10 @@ def risk_score(fixed_points: Column, seed: int, key: Column) -> Column:
 
 
 def generate_cardholders(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One synthetic cardholder per ``customer_id`` of ``ids``."""
+    """One synthetic cardholder per distinct non-null ``customer_id`` of ``ids``."""
     key = F.col("customer_id")
     city = F.floor(uniform(seed, "home", key) * len(CITY_LIST)).cast("int")
-    base = ids.select(
+    base = ids.select("customer_id").where(key.isNotNull()).distinct().select(
         "customer_id",
         uniform_int(seed, "age", key, MIN_AGE, MAX_AGE).alias("customer_age"),
         _city_field(city, 0).alias("customer_home_city"),

@@ -7,10 +7,12 @@ WITH score AS (
         FROM model_scores WHERE fraud_probability IS NOT NULL) WHERE rn = 1
 )
 SELECT f.*, s.fraud_probability, s.is_fraud_predicted, s.threshold_used, s.model_version,
+       CASE WHEN f.latitude IS NOT NULL AND f.longitude IS NOT NULL
+                 AND f.home_lat IS NOT NULL AND f.home_lon IS NOT NULL THEN
        2 * 6371.0 * asin(sqrt(least(1.0,
            pow(sin(radians(f.home_lat - f.latitude) / 2), 2)
            + cos(radians(f.latitude)) * cos(radians(f.home_lat))
-             * pow(sin(radians(f.home_lon - f.longitude) / 2), 2)))) AS distance_from_home,
+             * pow(sin(radians(f.home_lon - f.longitude) / 2), 2)))) END AS distance_from_home,
        coalesce(t.status, 'new') AS triage_status
 FROM serving_features f
 LEFT JOIN score s ON f.transaction_id = s.transaction_id

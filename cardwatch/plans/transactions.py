@@ -242,3 +242,39 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 model inputs per serving row, ordered, null-filled and typed."""
     from cardwatch.operators.model_inputs import model_inputs
     return model_inputs(build_serving_features(spark, data_dir))
+
+
+# Travel faster than this between consecutive transactions is physically implausible.
+MAX_TRAVEL_KMH = 900.0
+MIN_TRAVEL_KM = 100.0
+
+
+def impossible_travel(spark: SparkSession, data_dir: str, max_speed_kmh: float = MAX_TRAVEL_KMH,
+                      min_distance_km: float = MIN_TRAVEL_KM) -> DataFrame:
+    """Transactions too far from the customer's previous one for the time between them.
+
+    For each clean transaction and the same customer's previous transaction (by
+    time, then id): the great-circle distance between their coordinates, the
+    time between them, and the implied speed.  Listed when the distance is at
+    least ``min_distance_km`` and the speed exceeds ``max_speed_kmh`` (or no
+    time passed at all).  Rows with missing coordinates are not listed.
+    """
+    from cardwatch.operators.previous import with_previous
+    use_utc(spark)
+    shared_folder(spark)
+    clean = _clean(spark, data_dir).select(
+        "transaction_id", "customer_id", "timestamp", "transaction_city", "latitude",
+        "longitude").checkpoint()
+    paired = with_previous(clean, ["timestamp", "transaction_city", "latitude", "longitude"])
+    distance = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"),
+                            F.col("latitude"), F.col("longitude"))
+    gap = (F.unix_micros("timestamp") - F.col("prev_micros")) / 1_000_000
+    speed = F.when(gap > 0, distance / (gap / 3600))
+    return paired.select(
+        "transaction_id", "customer_id", "timestamp", "transaction_city",
+        F.col("prev_transaction_id").alias("previous_transaction_id"),
+        F.col("prev_timestamp").alias("previous_timestamp"),
+        F.col("prev_transaction_city").alias("previous_city"),
+        distance.alias("distance_km"), gap.alias("gap_seconds"), speed.alias("speed_kmh"),
+    ).where((F.col("distance_km") >= min_distance_km)
+            & ((F.col("gap_seconds") == 0) | (F.col("speed_kmh") > max_speed_kmh)))

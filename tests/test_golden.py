@@ -183,3 +183,14 @@ def test_one_class_metrics_are_defined(spark):
     assert metrics.pr_auc(df, ["model_version"]).first()["pr_auc"] is None
     sweep = metrics.threshold_sweep(df, ["model_version"]).collect()
     assert all(r["precision"] == 0.0 and r["recall"] == 0.0 for r in sweep)
+
+
+def test_haversine_nulls_and_known_distance(spark):
+    from cardwatch.functions.columns import haversine_km
+    df = spark.createDataFrame([(42.3601, -71.0589, 40.7128, -74.0060), (None, -71.0, 40.0, -74.0),
+                                (0.0, 0.0, 0.0, 0.0)],
+                               "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"),
+                                                F.col("d"))).collect()]
+    assert got[0] == pytest.approx(306.1, abs=0.5)
+    assert got[1] is None and got[2] == 0.0
