@@ -154,8 +154,15 @@ def build_serving_features(spark: SparkSession, data_dir: str,
 
 
 def write_serving_features(df: DataFrame, path: str) -> None:
-    """Write the feature table partitioned by event date."""
+    """Write the feature table partitioned by event date.
+
+    Rows leave the feature plan hashed by customer and hour bucket, so every
+    task holds every date; the rebalance hint lets adaptive execution regroup
+    them by date into evenly sized files (splitting busy dates) instead of
+    one small file per task and date.
+    """
     (df.withColumn("event_date", utc_date(F.unix_seconds("timestamp")))
+     .hint("rebalance", "event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
 
 
