@@ -230,3 +230,81 @@ def high_risk_city_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), money_sum(F.col("amount")).alias("total_amount"),
         F.count_if(_flagged()).alias("flagged"),
         F.count_distinct("customer_id").alias("customers"))
+
+
+DRIFT_LOOKBACK_DAYS = 30
+
+
+def merchant_category_drift(spark: SparkSession, data_dir: str,
+                            lookback_days: int = DRIFT_LOOKBACK_DAYS) -> DataFrame:
+    """Daily share of transactions and of flagged fraud per merchant category, with drift.
+
+    For each UTC day and merchant category (as stored): its transactions and
+    flagged transactions, its share of the day's transactions and of the day's
+    flagged ones, the same shares over the previous ``lookback_days`` days
+    (the day itself excluded; null without history), and the drift of the
+    flagged share from its trailing value.  The per-day table is small (days x
+    categories), so the day totals and trailing sums are windows over it.
+    """
+    view = investigation_view(spark, data_dir)
+    daily = view.groupBy(utc_date(F.unix_seconds("timestamp")).alias("event_date"),
+                         "merchant_category").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(_flagged()).alias("flagged"))
+    per_day = Window.partitionBy("event_date")
+    day_no = F.unix_date(F.col("event_date"))
+    trailing = (Window.partitionBy("merchant_category").orderBy(day_no)
+                .rangeBetween(-lookback_days, -1))
+    day_totals = daily.withColumn("_day_n", F.sum("transactions").over(per_day)) \
+        .withColumn("_day_f", F.sum("flagged").over(per_day))
+    all_days = (day_totals.select("event_date", "_day_n", "_day_f").distinct()
+                .withColumn("_d", F.unix_date(F.col("event_date"))))
+    # One row per day: bounded by the time span, so a single ordered window is fine.
+    back = Window.orderBy("_d").rangeBetween(-lookback_days, -1)
+    all_days = all_days.select("event_date", F.sum("_day_n").over(back).alias("_back_n"),
+                               F.sum("_day_f").over(back).alias("_back_f"))
+    out = (day_totals.withColumn("_cat_n", F.sum("transactions").over(trailing))
+           .withColumn("_cat_f", F.sum("flagged").over(trailing))
+           .join(all_days, "event_date"))
+    share = ratio(F.col("transactions"), F.col("_day_n"))
+    flagged_share = ratio(F.col("flagged"), F.col("_day_f"))
+    trailing_share = F.when(F.col("_back_n") > 0,
+                            ratio(F.coalesce(F.col("_cat_n"), F.lit(0)), F.col("_back_n")))
+    trailing_flagged = F.when(F.col("_back_f") > 0,
+                              ratio(F.coalesce(F.col("_cat_f"), F.lit(0)), F.col("_back_f")))
+    return out.select(
+        "event_date", "merchant_category", "transactions", "flagged",
+        share.alias("share"), flagged_share.alias("flagged_share"),
+        trailing_share.alias("trailing_share"), trailing_flagged.alias("trailing_flagged_share"),
+        (flagged_share - trailing_flagged).alias("flagged_share_drift"))
+
+
+NEW_DEVICE_DAYS = 30
+
+
+def new_device_transactions(spark: SparkSession, data_dir: str,
+                            days: int = NEW_DEVICE_DAYS) -> DataFrame:
+    """Transactions on a device type the customer has not used in the previous ``days`` days.
+
+    Only customers with an earlier transaction are considered (a first
+    transaction is not a device switch).  ``last_device_use`` is the previous
+    use of the same device type by the customer, null if never; the current
+    score and triage status come from the investigation view.
+    """
+    from cardwatch.operators.previous import with_previous
+    view = investigation_view(spark, data_dir).select(
+        "transaction_id", "customer_id", "timestamp", "device_type", "amount",
+        "fraud_probability", "is_fraud_predicted", "triage_status").checkpoint()
+    same_device = with_previous(view, ["timestamp"], prefix="dev_",
+                                keys=["customer_id", "device_type"])
+    any_device = with_previous(view.select("transaction_id", "customer_id", "timestamp"),
+                               ["timestamp"], prefix="any_")
+    joined = same_device.join(any_device.select("transaction_id", "any_timestamp"),
+                              "transaction_id")
+    gap_ok = (F.col("dev_timestamp").isNull()
+              | (F.col("timestamp") - F.col("dev_timestamp") > F.expr(f"INTERVAL {days} DAYS")))
+    return joined.where(F.col("any_timestamp").isNotNull() & F.col("device_type").isNotNull()
+                        & gap_ok).select(
+        "transaction_id", "customer_id", "timestamp", "device_type",
+        F.col("dev_timestamp").alias("last_device_use"), "amount", "fraud_probability",
+        F.coalesce(F.col("is_fraud_predicted"), F.lit(0)).alias("is_fraud_predicted"),
+        "triage_status")

@@ -34,3 +34,31 @@ def test_impossible_travel_brute_force(spark, data_root):
     for tid, (prev_id, dist) in want.items():
         assert got[tid]["previous_transaction_id"] == prev_id
         assert abs(got[tid]["distance_km"] - dist) < 1e-6
+
+
+def test_new_device_transactions_brute_force(spark, data_root):
+    import datetime as dt
+
+    from cardwatch.plans import investigation
+    folder = os.path.join(data_root, "sf0.01")
+    got = {r["transaction_id"]: r for r in
+           investigation.new_device_transactions(spark, folder).collect()}
+    rows = investigation.investigation_view(spark, folder).select(
+        "transaction_id", "customer_id", "timestamp", "device_type").toPandas()
+    rows = rows.sort_values(["customer_id", "timestamp", "transaction_id"])
+    want = {}
+    for _, history in rows.groupby("customer_id", sort=False):
+        last_use = {}
+        seen_any = False
+        for r in history.itertuples():
+            if r.device_type is not None and seen_any:
+                prev = last_use.get(r.device_type)
+                if prev is None or r.timestamp - prev > dt.timedelta(days=30):
+                    want[r.transaction_id] = prev
+            if r.device_type is not None:
+                last_use[r.device_type] = r.timestamp
+            seen_any = True
+    assert set(got) == set(want)
+    for tid, prev in want.items():
+        got_prev = got[tid]["last_device_use"]
+        assert (got_prev is None and prev is None) or got_prev == prev.to_pydatetime()
