@@ -15,7 +15,9 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+    """Names of the jobs with reference SQL (files starting with '_' are shared helpers)."""
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR)
+                  if f.endswith(".sql") and not f.startswith("_"))
 
 
 def _read(name: str) -> str:
