@@ -102,3 +102,36 @@ def test_alerts_once_per_transaction(spark, data_root):
               .collect())
     want = {r[0]: (r[1][0], r[1][1]) for r in firsts}
     assert {r["transaction_id"]: (r["scored_at"], r["model_version"]) for r in rows} == want
+
+
+def test_late_rows_are_dropped(spark, data_root):
+    import datetime as dt
+    import json
+
+    from cardwatch.sources.tables import PAYMENT_MESSAGES
+
+    holders = spark.read.parquet(os.path.join(data_root, "sf0.001", "cardholders.parquet"))
+    folder = tempfile.mkdtemp(prefix="late-")
+    base = dt.datetime(2026, 9, 1)
+
+    def record(offset, tid, event_day, arrival_minutes):
+        payload = {"transaction_id": tid, "customer_id": "1", "amount": 10.0,
+                   "timestamp": (base + dt.timedelta(days=event_day)).isoformat(sep=" ")}
+        return (b"1", json.dumps(payload).encode(), "t", 0, offset,
+                base + dt.timedelta(days=30, minutes=arrival_minutes), 0)
+
+    # Made-up records.  Within one file: 'late_in_batch' arrives after an event of day 20.
+    first = [record(0, "day20", 20, 0), record(1, "late_in_batch", 5, 1),
+             record(2, "day15", 15, 2)]
+    # A later file: 'late_next_batch' is more than 7 days before day 20.
+    second = [record(3, "late_next_batch", 10, 10), record(4, "day18", 18, 11)]
+    for i, rows in enumerate([first, second]):
+        path = os.path.join(folder, f"payment_messages-{i}.parquet")
+        spark.createDataFrame(rows, PAYMENT_MESSAGES).coalesce(1).write.parquet(path + ".dir")
+        name = [f for f in os.listdir(path + ".dir") if f.endswith(".parquet")][0]
+        os.rename(os.path.join(path + ".dir", name), path)
+        table = feature_table.FeatureUpserts(spark, folder, holders,
+                                             lateness_seconds=7 * 86400, job="test_late")
+        table.run()
+    ids = sorted(r[0] for r in table.read().select("transaction_id").collect())
+    assert ids == ["day15", "day18", "day20"]
