@@ -194,3 +194,15 @@ def test_haversine_nulls_and_known_distance(spark):
                                                 F.col("d"))).collect()]
     assert got[0] == pytest.approx(306.1, abs=0.5)
     assert got[1] is None and got[2] == 0.0
+
+
+def test_global_row_number_is_a_permutation(spark):
+    from cardwatch.operators.ranking import global_row_number
+    df = spark.range(5000).select((F.col("id") * 7919 % 5003).alias("k"),
+                                  F.lit("x" * 50).alias("wide")).repartition(13)
+    numbered = global_row_number(df, [F.col("k").asc()], "pos")
+    rows = numbered.select("k", "pos").collect()
+    assert sorted(r["pos"] for r in rows) == list(range(1, 5001))
+    assert all(a["k"] < b["k"] for a, b in zip(sorted(rows, key=lambda r: r["pos"]),
+                                                sorted(rows, key=lambda r: r["pos"])[1:]))
+    assert numbered.where(F.col("pos") > 4000).count() == 1000
