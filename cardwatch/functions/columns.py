@@ -36,11 +36,6 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp (sub-second part dropped)."""
-    return F.unix_seconds(ts)
-
-
 def utc_hour(seconds: Column) -> Column:
     """Hour of day 0-23 in UTC from epoch seconds."""
     return F.floor(F.pmod(seconds, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

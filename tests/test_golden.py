@@ -206,3 +206,17 @@ def test_global_row_number_is_a_permutation(spark):
     assert all(a["k"] < b["k"] for a, b in zip(sorted(rows, key=lambda r: r["pos"]),
                                                 sorted(rows, key=lambda r: r["pos"])[1:]))
     assert numbered.where(F.col("pos") > 4000).count() == 1000
+
+
+def test_read_evolving_fills_absent_columns(spark):
+    import os
+    import tempfile
+
+    from cardwatch.sources.tables import read_evolving
+    folder = tempfile.mkdtemp(prefix="evolving-")
+    old, new = os.path.join(folder, "batch=1"), os.path.join(folder, "batch=2")
+    spark.createDataFrame([("a", 1.0)], "transaction_id string, amount double").write.parquet(old)
+    spark.createDataFrame([("b", 2.0, "web")],
+                          "transaction_id string, amount double, channel string").write.parquet(new)
+    rows = {r["transaction_id"]: r for r in read_evolving(spark, [old, new]).collect()}
+    assert rows["a"]["channel"] is None and rows["b"]["channel"] == "web"
