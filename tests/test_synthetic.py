@@ -89,3 +89,17 @@ def test_temporal_profile_weights(spark, data_root):
     assert set(got) <= {3, 15}
     assert _within(sum(h == 15 for h in got) / len(got), 0.75, len(got))
     assert max(r["timestamp"] for r in out) <= synthetic.DEFAULT_AS_OF
+
+
+def test_training_tables_are_consistent(spark, data_root):
+    import tempfile
+
+    folder = os.path.join(data_root, "sf0.01")
+    out = tempfile.mkdtemp(prefix="training-")
+    customers_path, labelled_path = jobs.write_training_data(spark, folder, out, n=5000)
+    customers = spark.read.parquet(customers_path)
+    labelled = spark.read.parquet(labelled_path)
+    assert labelled.join(customers, "customer_id", "left_anti").count() == 0
+    assert customers.count() == customers.select("customer_id").distinct().count()
+    again = spark.read.parquet(jobs.write_training_data(spark, folder, tempfile.mkdtemp(), n=5000)[1])
+    assert sorted(again.collect()) == sorted(labelled.collect())
