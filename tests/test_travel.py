@@ -62,3 +62,21 @@ def test_new_device_transactions_brute_force(spark, data_root):
     for tid, prev in want.items():
         got_prev = got[tid]["last_device_use"]
         assert (got_prev is None and prev is None) or got_prev == prev.to_pydatetime()
+
+
+def test_drill_down_filters_and_pages(spark, data_root):
+    from cardwatch.plans import investigation
+    folder = os.path.join(data_root, "sf0.01")
+    view = investigation.investigation_view(spark, folder).toPandas()
+    customer = view["customer_id"].value_counts().index[0]
+    mine = view[(view["customer_id"] == customer) & (view["amount"] >= 20.0)]
+    mine = mine.sort_values(["timestamp", "transaction_id"], ascending=[False, True])
+    page = investigation.drill_down_page(spark, folder, customer_id=customer, min_amount=20.0,
+                                         flagged_only=False, page=1, page_size=7).collect()
+    expected = mine.iloc[7:14]["transaction_id"].tolist()
+    assert [r["transaction_id"] for r in sorted(page, key=lambda r: r["position"])] == expected
+    assert [r["position"] for r in sorted(page, key=lambda r: r["position"])] == list(
+        range(7, 7 + len(expected)))
+    past_end = investigation.drill_down_page(spark, folder, customer_id=customer,
+                                             flagged_only=False, page=10_000).count()
+    assert past_end == 0
