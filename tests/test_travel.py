@@ -80,3 +80,22 @@ def test_drill_down_filters_and_pages(spark, data_root):
     past_end = investigation.drill_down_page(spark, folder, customer_id=customer,
                                              flagged_only=False, page=10_000).count()
     assert past_end == 0
+
+
+def test_transactions_in_range_ranges(spark, data_root):
+    import datetime as dt
+
+    from cardwatch.plans import investigation
+    folder = os.path.join(data_root, "sf0.01")
+    view = investigation.investigation_view(spark, folder).select(
+        "transaction_id", "timestamp").toPandas()
+    as_of = view["timestamp"].max()
+    checks = {
+        "today": (view["timestamp"] <= as_of) & (view["timestamp"].dt.date == as_of.date()),
+        "30d": (view["timestamp"] <= as_of) & (view["timestamp"] > as_of - dt.timedelta(days=30)),
+        "all": view["timestamp"].notna() | view["timestamp"].isna(),
+    }
+    for name, mask in checks.items():
+        got = {r[0] for r in investigation.transactions_in_range(spark, folder, name)
+               .select("transaction_id").collect()}
+        assert got == set(view[mask]["transaction_id"]), name
