@@ -45,24 +45,29 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
     Read from ``spark.checkpoint.dir``.  When it is unset and Spark runs in
-    local mode (tests, a laptop) a fresh local folder is created and recorded
-    in the session; on a cluster an unset folder is an error, because a
-    machine-local folder is not visible to other executors.
+    local mode (tests, a laptop) one fresh local folder per application is
+    used; on a cluster an unset folder is an error, because a machine-local
+    folder is not visible to other executors.
     """
+    sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for jobs that keep state")
-        folder = tempfile.mkdtemp(prefix="cardwatch-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+        folder = _LOCAL_FOLDERS.get(sc.applicationId)
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="cardwatch-")
+            _LOCAL_FOLDERS[sc.applicationId] = folder
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
     return folder
 
 
