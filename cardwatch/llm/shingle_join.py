@@ -13,7 +13,7 @@ least ``percent`` / 100.  Candidates come from adaptive multi-match prefixes:
   from below.  Only then are the full sets compared.
 
 Equal sets are one node from the start.  Large groups of near copies would
-still give a square number of pairs, so documents are first compared with a few
+still give a square number of pairs, so documents are first compared with two
 leaders of each shared shingle.  All pairs are then tried only where a shingle
 still joins different components, and only against documents outside its most
 common component.  A pair within one component adds nothing to the result, so
@@ -65,9 +65,18 @@ def _frequent_in_batches(size: int):
 
 def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles (sorted) and their estimated numbers of documents."""
-    rows = (texts.mapInArrow(_frequent_in_batches(size), "token long, n long")
-            .groupBy("token").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas())
+    counts = saved(texts.mapInArrow(_frequent_in_batches(size), "token long, n long")
+                   .groupBy("token").agg(F.sum("n").alias("n")))
+    # The lowest count from which on there are few enough, from a histogram of a few hundred rows.
+    level = F.floor(8 * F.log2("n"))
+    histogram = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    total, least = 0, None
+    for step in histogram:
+        total += step["count"]
+        if total > FREQUENT:
+            break
+        least = step["level"]
+    rows = counts.where(level >= least if least is not None else F.lit(False)).toPandas()
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], rows["n"].to_numpy(np.float64)[order]
@@ -129,23 +138,24 @@ def _full_sets(size: int):
     return run
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and parity bitmaps allow the similarity (never false for a link)."""
+def _close_enough(percent: int) -> Column:
+    """Whether the parity bitmaps allow the similarity (never false for a link)."""
     apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                         F.lit(0), lambda total, x: total + x)
-    close = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    return close & ((100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
 
 
 def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int,
               percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the similarity."""
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"),
-                            F.col("parity").alias(f"{name}_parity"))
-
-    pairs = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent))
-                  .select("a", "b"))
+    def side(name: str, column: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(name), F.col(column).alias(f"{name}_{column}"))
+
+    # Sizes alone exclude most pairs, so the wider bitmaps meet few of them.
+    pairs = (pairs.join(side("a", "n"), "a").join(side("b", "n"), "b")
+             .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")))
+    pairs = saved(pairs.join(side("a", "parity"), "a").join(side("b", "parity"), "b")
+                  .where(_close_enough(percent)).select("a", "b"))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     firsts = saved(nodes.join(ends, "node", "left_semi").select("doc_id").distinct())
     sets = (docs.join(ids_side(firsts), "doc_id", "left_semi").select("text")
@@ -177,13 +187,11 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
         F.first("matches").alias("matches"), F.first("parity").alias("parity")))
     postings = profiles.where("node is not null").select("node", F.explode("prefix").alias("token"))
     leaders = postings.groupBy("token").agg(
-        F.min("node").alias("first"), F.max("node").alias("last"),
-        F.min_by("node", F.xxhash64("node")).alias("third"),
-        F.max_by("node", F.xxhash64("node")).alias("fourth")).where("first <> last")
+        F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     shared = saved(postings.join(leaders, "token").distinct())
 
     near_leaders = (shared.select(F.col("node").alias("a"), F.explode(
-        F.array("first", "last", "third", "fourth")).alias("b")).where("a <> b")
+        F.array("first", "last")).alias("b")).where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     links = saved(_compared(near_leaders, nodes, docs, size, percent))
     groups = connected_components(links)
