@@ -13,8 +13,8 @@ least ``percent`` / 100.  Candidates come from adaptive multi-match prefixes:
   from below.  Only then are the full sets compared.
 
 Equal sets are one node from the start.  Large groups of near copies would
-still give a square number of pairs, so documents are first compared with two
-leaders of each shared shingle.  All pairs are then tried only where a shingle
+still give a square number of pairs, so documents are first compared with one
+leader of similar size for each shared shingle.  All pairs are then tried only where a shingle
 still joins different components, and only against documents outside its most
 common component.  A pair within one component adds nothing to the result, so
 no link between components is lost.
@@ -22,6 +22,7 @@ no link between components is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,11 +103,11 @@ def _profiles(size: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
-            nodes, sizes, wanted, prefixes, parity = [], [], [], [], []
+            nodes, sizes, wanted, rare, prefixes, parity = [], [], [], [], [], []
             for tokens in shingle_sets(batch.column(1), size):
                 sizes.append(len(tokens))
                 if not len(tokens):
-                    for column in (nodes, wanted, prefixes, parity):
+                    for column in (nodes, wanted, rare, prefixes, parity):
                         column.append(None)
                     continue
                 partners = np.zeros(len(tokens))
@@ -118,12 +119,14 @@ def _profiles(size: int, percent: int, frequent):
                                    minlength=PARITY_BITS) & 1
                 nodes.append(_node(tokens))
                 wanted.append(matches)
+                rare.append(int(np.count_nonzero(partners == 0)))
                 prefixes.append(prefix.view(np.int64))
                 parity.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.record_batch({
                 "doc_id": batch.column(0), "node": pa.array(nodes, pa.int64()),
                 "n": pa.array(sizes, pa.int64()), "matches": pa.array(wanted, pa.int64()),
+                "rare": pa.array(rare, pa.int64()),
                 "prefix": pa.array(prefixes, longs), "parity": pa.array(parity, longs)})
     return run
 
@@ -181,38 +184,49 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
         frequent_shingles(docs.select("text"), size))
     profiles = saved(docs.mapInArrow(
         _profiles(size, percent, frequent),
-        "doc_id long, node long, n long, matches long, prefix array<long>, parity array<long>"))
+        "doc_id long, node long, n long, matches long, rare long, prefix array<long>, parity array<long>"))
     nodes = saved(profiles.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
-        F.first("matches").alias("matches"), F.first("parity").alias("parity")))
-    postings = profiles.where("node is not null").select("node", F.explode("prefix").alias("token"))
-    leaders = postings.groupBy("token").agg(
-        F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    shared = saved(postings.join(leaders, "token").distinct())
-
-    near_leaders = (shared.select(F.col("node").alias("a"), F.explode(
-        F.array("first", "last")).alias("b")).where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        F.first("matches").alias("matches"), F.first("rare").alias("rare"), F.first("parity").alias("parity")))
+    postings = profiles.where("node is not null").select(
+        "node", F.posexplode("prefix").alias("at", "token"))
+    several = postings.groupBy("token").agg(
+        F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
+    # Linked sets lie in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n") / (1.000001 * math.log(100 / percent)))
+    shared = saved(postings.join(several, "token").select("token", "node", "at").distinct()
+                   .join(nodes.select("node", "n", "matches", "rare", band.alias("band")), "node"))
+
+    # The leader has the fewest shingles of its own, like the text that near copies come from.
+    leaders = shared.groupBy("token", "band").agg(F.min_by("node", "rare").alias("leader"))
+    near_leaders = (shared.join(leaders, ["token", "band"]).where("node <> leader")
+                    .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
+                    .distinct())
     links = saved(_compared(near_leaders, nodes, docs, size, percent))
     groups = connected_components(links)
 
     # Shingles that still join different components, with the most common one of each.
-    placed = shared.select("token", "node").join(groups, "node", "left").select(
-        "token", "node", F.coalesce("component", "node").alias("component"))
-    counts = placed.groupBy("token", "component").count()
-    main = counts.groupBy("token").agg(F.max_by("component", F.struct("count", "component"))
-                                       .alias("main"), F.count(F.lit(1)).alias("parts"))
-    placed = saved(placed.join(main.where("parts > 1"), "token"))
+    placed = shared.join(groups, "node", "left").select(
+        "token", "node", "at", "n", "matches", "band",
+        F.coalesce("component", "node").alias("component"))
+    main = (placed.groupBy("token", "component").count().groupBy("token").agg(
+        F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts")))
+    placed = saved(placed.join(main.where("parts > 1"), "token").drop("parts"))
     outside = placed.where("component <> main").select(
-        "token", F.col("node").alias("a"), F.col("component").alias("a_component"))
-    rest = (outside.join(placed.select("token", F.col("node").alias("b"), "component", "main"), "token")
+        "token", *(F.col(x).alias(f"other_{x}") for x in ("node", "at", "n", "matches", "component")),
+        F.explode(F.array(*(F.col("band") + step for step in (-1, 0, 1)))).alias("band"))
+    # What follows the k-th shared shingle, with k itself, bounds the overlap from above.
+    asked = F.least("matches", "other_matches")
+    needed = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    after = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    rest = (placed.join(outside, ["token", "band"])
             # Two nodes outside the main component meet twice; one order is enough.
-            .where("a_component <> component and (component = main or a > b)")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-            .groupBy("a", "b").count())
-    asked = nodes.select("node", "matches")
-    rest = (rest.join(asked.toDF("a", "a_matches"), "a").join(asked.toDF("b", "b_matches"), "b")
-            .where("count >= least(a_matches, b_matches)").select("a", "b"))
+            .where("component <> other_component and (component = main or node > other_node)")
+            .where(after + asked > needed)
+            .groupBy(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"),
+                     asked.alias("asked"), needed.alias("needed"))
+            .agg(F.count(F.lit(1)).alias("count"), F.max(after).alias("after"))
+            .where("count >= asked and after >= needed").select("a", "b"))
     groups = connected_components(links.union(_compared(rest, nodes, docs, size, percent)))
 
     named = nodes.select("node", "doc_id").join(groups, "node", "left").select(
