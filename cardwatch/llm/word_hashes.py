@@ -9,6 +9,7 @@ are read whole, in blocks of about ``BLOCK`` bytes that end between words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +73,11 @@ def _texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
 
 
-def _hashed_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes of whole texts, many texts at a time, with the bounds of each text's words."""
+def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Whole texts in order, in blocks: bytes, first row, and where each row's text begins.
+
+    A text over ``BLOCK`` bytes comes as several blocks of its own, cut at separators.
+    """
     if not len(texts):
         return
     offsets, data = _texts(texts)
@@ -82,15 +86,14 @@ def _hashed_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK, "right")) - 1)
         begin, end = int(offsets[row]), int(offsets[last])
         if end - begin <= BLOCK:
-            hashes, at = _hash_block(data[begin:end], offsets[row:last] - begin)
-            yield hashes, np.searchsorted(at, offsets[row:last + 1] - begin)
+            yield data[begin:end], row, offsets[row:last] - begin
         else:
-            hashes = np.concatenate(list(_long_text(data[begin:end])))
-            yield hashes, np.array([0, len(hashes)])
+            for part in _cut_long(data[begin:end]):
+                yield part, row, np.zeros(1, np.int64)
         row = last
 
 
-def _long_text(data: np.ndarray) -> Iterator[np.ndarray]:
+def _cut_long(data: np.ndarray) -> Iterator[np.ndarray]:
     begin = 0
     while begin < len(data):
         end, step = min(begin + BLOCK, len(data)), BLOCK
@@ -100,10 +103,22 @@ def _long_text(data: np.ndarray) -> Iterator[np.ndarray]:
                 end += int(gaps[0])
                 break
             end, step = min(end + step, len(data)), 2 * step
-        yield _hash_block(data[begin:end], np.zeros(1, np.int64))[0]
+        yield data[begin:end]
         begin = end
 
 
+def _hashed_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of whole texts, many texts at a time, with the bounds of each text's words."""
+    for row, blocks in groupby(text_blocks(texts), lambda block: block[1]):
+        blocks = [(*_hash_block(data, firsts), firsts) for data, _, firsts in blocks]
+        if len(blocks) == 1:
+            hashes, at, firsts = blocks[0]
+            yield hashes, np.append(np.searchsorted(at, firsts), len(hashes))
+        else:
+            hashes = np.concatenate([block[0] for block in blocks])
+            yield hashes, np.array([0, len(hashes)])
+
+
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words."""
     total = np.full(max(0, len(words) - size + 1), size, np.uint64)
