@@ -40,7 +40,7 @@ FREQUENT = 1 << 18
 #: Most agreeing prefix shingles that a document may ask for.
 MOST_MATCHES = 8
 #: Cost of checking one candidate, and usual partners of a rare shingle, against one posting.
-CHECK_COST, RARE_PARTNERS = 4.0, 0.05
+CHECK_COST, RARE_PARTNERS = 1.0, 0.05
 PARITY_BITS = 1024
 
 
