@@ -89,8 +89,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Money as an exact decimal with two places, for sums exact to the cent."""
-    return amount.cast("decimal(18,2)")
+    """Money as an exact decimal with two places, for sums exact to the cent.
+
+    Amounts of 10^26 or more count as the largest value below that.
+    """
+    most = F.lit("9" * 26 + ".99").cast("decimal(28,2)")
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast("decimal(28,2)"), most))
 
 
 def money_sum(amount: Column) -> Column:

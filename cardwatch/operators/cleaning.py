@@ -39,8 +39,14 @@ OUTCOMES = ["not_json", "missing_transaction_id", "bad_timestamp", "bad_amount",
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (not an array, scalar or junk)."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    """True when the text is one JSON object and nothing else.
+
+    Read as the only element of an array, a second value or trailing text is an error.
+    """
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"\}\s*$") & (F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(),
+                      F.lit(False))
 
 
 def parse_payload(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -105,19 +105,18 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "is_fraud",
 
 def roc_auc_binned(df: DataFrame, group: list[str], label: str = "is_fraud",
                    score: str = "fraud_probability", bins: int = 1000) -> DataFrame:
-    """ROC area from at most ``bins`` equal-width score bins per group.
+    """ROC area from at most ``bins`` score bins per group, each with about as many rows.
 
-    Bins span each group's own score range; pairs inside a bin count one half.
-    The whole computation is one aggregation to ``bins`` rows per group.
+    Bins are runs of neighbouring scores by rank, so an outlying score moves no other;
+    equal scores share a bin and pairs inside a bin count one half.
     """
-    scored = df.where(F.col(score).isNotNull())
-    bounds = scored.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins),
-                                   F.lit(bins - 1))).otherwise(F.lit(0)).cast("long")
-    pos = F.col(label) == 1
-    per_bin = scored.join(F.broadcast(bounds), group).groupBy(*group, b.alias("_bin")).agg(
-        F.count_if(pos).alias("_pos"), F.count_if(~pos).alias("_neg"))
+    levels = _score_levels(df, group, label, score)
+    run = _running(levels, group, F.col(score), ["_pos", "_neg"])
+    total = levels.groupBy(*group).agg(F.sum(F.col("_pos") + F.col("_neg")).alias("_rows"))
+    below = F.col("_cum__pos") + F.col("_cum__neg") - F.col("_pos") - F.col("_neg")
+    b = F.floor(below * bins / F.col("_rows"))
+    per_bin = run.join(F.broadcast(total), group).groupBy(*group, b.alias("_bin")).agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     per_bin = per_bin.withColumn("_below", F.coalesce(F.sum("_neg").over(before), F.lit(0)))
     per_group = per_bin.groupBy(*group).agg(
@@ -200,7 +199,7 @@ def class_weights(df: DataFrame, label: str = "is_fraud") -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
     everything = Window.partitionBy()
     n = F.sum("rows").over(everything)
-    negatives = F.sum(F.when(F.col(label) == 0, F.col("rows"))).over(everything)
+    negatives = F.coalesce(F.sum(F.when(F.col(label) == 0, F.col("rows"))).over(everything), F.lit(0))
     positives = F.sum(F.when(F.col(label) == 1, F.col("rows"))).over(everything)
     return counts.select(
         F.col(label), "rows", (n / (2 * F.col("rows"))).cast("double").alias("balanced_weight"),

@@ -50,8 +50,10 @@ def check_model_inputs(df: DataFrame, names: list[str] | None = None) -> None:
             problems.append(f"missing input column {name}")
             continue
         expected, actual = INPUT_TYPES.get(name), fields[name]
-        numeric = isinstance(actual, (T.IntegerType, T.LongType, T.DoubleType))
-        if expected is not None and not numeric:
+        allowed = (T.IntegerType, T.LongType)
+        if isinstance(expected, T.DoubleType) or name in AS_DOUBLE:
+            allowed += (T.DoubleType,)
+        if expected is not None and not isinstance(actual, allowed):
             problems.append(f"input {name} has type {actual.simpleString()}, "
                             f"expected {expected.simpleString()}")
     if problems:

@@ -83,7 +83,7 @@ ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def training_partitions(rows: int) -> int:
-    return max(1, min(-(-rows // ROWS_PER_TRAINING_PARTITION), 4096))
+    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def stable_layout(df: DataFrame, partitions: int) -> DataFrame:

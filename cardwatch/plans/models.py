@@ -25,7 +25,7 @@ from cardwatch.operators.features import MODEL_INPUTS
 from cardwatch.operators.model_inputs import model_inputs
 from cardwatch.operators.ranking import global_row_number
 from cardwatch.plans.transactions import build_serving_features
-from cardwatch.session import fresh_path, shared_folder, use_utc
+from cardwatch.session import fresh_path, path_exists, shared_folder, use_utc
 from cardwatch.sources import tables
 
 
@@ -49,7 +49,7 @@ _RUNS: dict[str, Training] = {}
 
 def _run_key(data_dir: str, profile: str, forest: M.ForestParams,
              boosted: M.BoostedParams) -> str:
-    return json.dumps([os.path.abspath(data_dir), profile, asdict(forest), asdict(boosted)])
+    return json.dumps([data_dir.rstrip("/"), profile, asdict(forest), asdict(boosted)])
 
 
 def _read_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestP
     use_utc(spark)
     key = _run_key(data_dir, profile, forest, boosted)
     known = _RUNS.get(key)
-    if known is not None and os.path.exists(os.path.join(known.bundle.path, "bundle.json")):
+    if known is not None and path_exists(spark, os.path.join(known.bundle.path, "bundle.json")):
         return known
     root = fresh_path(spark, "training")
     run = Training(path=root, bundle=None, fitted_path=os.path.join(root, "fitted_rows"),

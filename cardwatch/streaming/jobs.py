@@ -9,10 +9,12 @@ failure) resumes from the checkpoint without repeating rows.
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning
+from cardwatch.session import path_exists
 from cardwatch.sources.messages import decode_messages
 from cardwatch.streaming.sources import job_folder, run_available, table_stream
 
@@ -47,7 +49,7 @@ def _updates(df: DataFrame, folder: str, keys: list[str]) -> DataFrame:
                   .option("checkpointLocation", os.path.join(folder, "checkpoint"))
                   .trigger(availableNow=True).start())
     spark = df.sparkSession
-    if not os.path.exists(updates):
+    if not path_exists(spark, updates):
         return spark.createDataFrame([], df.schema)
     versions = spark.read.parquet(updates)
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -63,16 +65,30 @@ def ingest_messages(spark: SparkSession, source: str, version: int = 1) -> DataF
 
 
 def validation_counts(spark: SparkSession, source: str, version: int = 1) -> DataFrame:
-    """Records per validation outcome per hour of arrival (append time)."""
+    """Records per validation outcome per hour of arrival (append time).
+
+    Each increment writes its own counts and reading adds them up, so records that
+    land late are counted however old they are.
+    """
     folder = job_folder(spark, "validation_counts", source, version)
     records = table_stream(spark, source, "payment_messages").withColumnRenamed(
         "timestamp", "appended_at")
     checked = cleaning.with_outcome(cleaning.parse_payload(records, keep=["appended_at"]))
-    counts = (checked.withWatermark("appended_at", "1 day")
-              .groupBy(F.window("appended_at", "1 hour"), "outcome")
-              .agg(F.count(F.lit(1)).alias("records"))
-              .select(F.col("window.start").alias("window_start"), "outcome", "records"))
-    return _updates(counts, folder, ["window_start", "outcome"])
+    hourly = [F.window("appended_at", "1 hour")["start"].alias("window_start"), F.col("outcome")]
+    output = os.path.join(folder, "counts")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy(*hourly).agg(F.count(F.lit(1)).alias("records"))
+         .write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}")))
+
+    run_available(checked.writeStream.foreachBatch(per_batch)
+                  .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+                  .trigger(availableNow=True).start())
+    schema = "window_start timestamp, outcome string, records long"
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(output).groupBy("window_start", "outcome")
+            .agg(F.sum("records").alias("records")))
 
 
 def score_trend(spark: SparkSession, source: str, version: int = 1) -> DataFrame:
@@ -111,7 +127,7 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
         w = Window.partitionBy(key).orderBy(*order)
         firsts = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                   .drop("_r"))
-        if os.path.exists(seen_path):
+        if path_exists(spark, seen_path):
             seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
             if retention_seconds is not None:
                 latest = seen.agg(F.max("_event")).first()[0]
@@ -120,12 +136,11 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
                     seen = seen.where((F.col("_date") >= F.to_date(since))
                                       & (F.col("_event") >= since))
             firsts = firsts.join(seen.select(key).distinct(), key, "left_anti")
-        firsts = firsts.select(*columns)
+        firsts = firsts.select(*columns, F.col(event_col).alias("_event"))
         done = os.path.join(output, f"batch_id={batch_id}")
         firsts.write.mode("overwrite").parquet(done)
         written = spark.read.parquet(done)
-        (written.select(key, F.col(event_col).alias("_event"),
-                        F.to_date(F.col(event_col)).alias("_date"))
+        (written.select(key, "_event", F.to_date("_event").alias("_date"))
          .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").partitionBy("_date")
          .parquet(os.path.join(seen_path, f"b={batch_id}")))
@@ -134,7 +149,7 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
                   .option("checkpointLocation", os.path.join(folder, "checkpoint"))
                   .trigger(availableNow=True).start())
     spark = stream.sparkSession
-    if not os.path.exists(output):
+    if not path_exists(spark, output):
         return spark.createDataFrame([], stream.select(*columns).schema)
     return spark.read.parquet(output).select(*columns)
 
@@ -160,11 +175,11 @@ ARRIVAL = ["appended_at", "partition", "offset"]
 def dedup_transactions(spark: SparkSession, source: str, version: int = 1) -> DataFrame:
     """Valid transactions, keeping the first copy of each id that arrives.
 
-    Ids are remembered for the lateness bound (7 days of event time).
+    Ids are remembered for 7 days from their arrival.
     """
     folder = job_folder(spark, "dedup_transactions", source, version)
     records = table_stream(spark, source, "payment_messages").withColumnRenamed(
         "timestamp", "appended_at")
     valid = cleaning.valid_trimmed(cleaning.parse_payload(records, keep=ARRIVAL), keep=ARRIVAL)
     return _first_per_key(valid, folder, "transaction_id", [F.col(c).asc() for c in ARRIVAL],
-                          "timestamp", cleaning.CLEAN_COLUMNS, retention_seconds=LATENESS_SECONDS)
+                          "appended_at", cleaning.CLEAN_COLUMNS, retention_seconds=LATENESS_SECONDS)
