@@ -41,6 +41,7 @@ FREQUENT = 1 << 18
 MOST_MATCHES = 8
 #: Cost of checking one candidate, and usual partners of a rare shingle, against one posting.
 CHECK_COST, RARE_PARTNERS = 1.0, 0.05
+#: Least bits of a set's parity bitmap; doubled until there is one for every two shingles.
 PARITY_BITS = 1024
 
 
@@ -99,6 +100,19 @@ def choose_prefix(tokens: np.ndarray, partners: np.ndarray, percent: int) -> tup
     return int(matches[best]), tokens[:lengths[best]]
 
 
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each bit, as 64-bit words.
+
+    Two sets differ in at least as many tokens as their bitmaps differ in bits.  Joining the
+    halves of a bitmap by exclusive or gives the bitmap of half the size.
+    """
+    bits = PARITY_BITS
+    while 2 * bits < len(tokens):
+        bits *= 2
+    odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(size: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
@@ -115,13 +129,11 @@ def _profiles(size: int, percent: int, frequent):
                     at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                     partners = np.where(known[at] == tokens, counts[at], 0.0)
                 matches, prefix = choose_prefix(tokens, partners, percent)
-                bits = np.bincount((tokens % np.uint64(PARITY_BITS)).astype(np.int64),
-                                   minlength=PARITY_BITS) & 1
                 nodes.append(_node(tokens))
                 wanted.append(matches)
                 rare.append(int(np.count_nonzero(partners == 0)))
                 prefixes.append(prefix.view(np.int64))
-                parity.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                parity.append(parity_bitmap(tokens))
             longs = pa.list_(pa.int64())
             yield pa.record_batch({
                 "doc_id": batch.column(0), "node": pa.array(nodes, pa.int64()),
@@ -143,9 +155,18 @@ def _full_sets(size: int):
 
 def _close_enough(percent: int) -> Column:
     """Whether the parity bitmaps allow the similarity (never false for a link)."""
-    apart = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+    def as_long_as(other: str, bitmap: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(bitmap) == 2 * half, F.zip_with(
+            F.slice(bitmap, 1, half), F.slice(bitmap, half + 1, half),
+            lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bitmap))
+
+    apart = F.aggregate(F.zip_with(as_long_as("b_parity", "a_parity"), as_long_as("a_parity", "b_parity"),
+                                   lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                         F.lit(0), lambda total, x: total + x)
-    return (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+    allowed = (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+    # Null where lengths differ more than twofold, which only a low ``percent`` lets through.
+    return F.coalesce(allowed, F.lit(True))
 
 
 def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int,
@@ -188,14 +209,24 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     nodes = saved(profiles.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
         F.first("matches").alias("matches"), F.first("rare").alias("rare"), F.first("parity").alias("parity")))
+    # Names that sort by size: up to 2^23 shingles, then 40 bits of the node.
+    sized = (F.shiftleft(F.least("n", F.lit((1 << 23) - 1)), 40)
+             .bitwiseOR(F.col("node").bitwiseAND(F.lit((1 << 40) - 1))))
     postings = profiles.where("node is not null").select(
-        "node", F.posexplode("prefix").alias("at", "token"))
-    several = postings.groupBy("token").agg(
-        F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
-    # Linked sets lie in the same band of sizes or in neighbouring ones.
-    band = F.floor(F.log("n") / (1.000001 * math.log(100 / percent)))
-    shared = saved(postings.join(several, "token").select("token", "node", "at").distinct()
-                   .join(nodes.select("node", "n", "matches", "rare", band.alias("band")), "node"))
+        "node", sized.alias("sized"), F.posexplode("prefix").alias("at", "token"))
+    # Chance repeats of a shingle in two documents grow faster than the corpus; sizes exclude most.
+    several = (postings.groupBy("token").agg(
+        F.min("sized").alias("least"), F.max("sized").alias("most"), F.count(F.lit(1)).alias("count"))
+        .where("least <> most").where((F.col("count") > 2) | (
+            100 * F.shiftright("least", 40) >= percent * F.shiftright("most", 40)))
+        .select("token", (F.col("count") == 2).alias("pair")))
+    # Linked sets lie in the same band of sizes or in neighbouring ones.  The two documents of a
+    # shingle without others share band -1: one leads the other, which settles that shingle.
+    band = F.when(F.col("pair"), F.lit(-1)).otherwise(
+        F.floor(F.log("n") / (1.000001 * math.log(100 / percent))))
+    shared = saved(postings.join(several, "token").select("token", "node", "at", "pair").distinct()
+                   .join(nodes.select("node", "n", "matches", "rare"), "node")
+                   .withColumn("band", band).drop("pair"))
 
     # The leader has the fewest shingles of its own, like the text that near copies come from.
     leaders = shared.groupBy("token", "band").agg(F.min_by("node", "rare").alias("leader"))
@@ -206,7 +237,7 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     groups = connected_components(links)
 
     # Shingles that still join different components, with the most common one of each.
-    placed = shared.join(groups, "node", "left").select(
+    placed = shared.where("band >= 0").join(groups, "node", "left").select(
         "token", "node", "at", "n", "matches", "band",
         F.coalesce("component", "node").alias("component"))
     main = (placed.groupBy("token", "component").count().groupBy("token").agg(
