@@ -3,6 +3,9 @@
 The view is one row per serving-feature row with its current model score,
 its distance from the cardholder's home and its triage status.  Flagged means
 ``is_fraud_predicted = 1``; unscored rows are not flagged.
+
+Pages that need no trailing features read ``scored_transactions`` instead: the
+same rows, with only the joins that the page uses.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ from cardwatch.functions.columns import (cents, haversine_km, money_sum, ratio,
                                          utc_hour_start)
 from cardwatch.operators import triage
 from cardwatch.operators.ranking import global_row_number
-from cardwatch.operators.features import SERVING_COLUMNS
+from cardwatch.operators.features import SERVING_COLUMNS, customer_attributes
 from cardwatch.operators.scores import current_score
-from cardwatch.plans.transactions import build_serving_features
+from cardwatch.plans.transactions import build_serving_features, clean_transactions
 from cardwatch.session import shared_folder, use_utc
 from cardwatch.sources import tables
 
@@ -35,21 +38,40 @@ def triage_backlog_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.backlog(current_triage_status(spark, data_dir))
 
 
-def investigation_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per transaction: features, current score, distance and triage status."""
-    feats = build_serving_features(spark, data_dir)
+def _with_score(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     score = current_score(tables.model_scores(spark, data_dir)).select(
         "transaction_id", "fraud_probability", "is_fraud_predicted", "threshold_used",
         "model_version")
+    return rows.join(score, "transaction_id", "left")
+
+
+def _with_status(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add ``triage_status`` ('new' without an update) and the time of the last update."""
     status = current_triage_status(spark, data_dir).select(
-        "transaction_id", F.col("status").alias("_status"))
-    joined = feats.join(score, "transaction_id", "left").join(status, "transaction_id", "left")
-    return joined.select(
-        *SERVING_COLUMNS, "fraud_probability", "is_fraud_predicted", "threshold_used",
-        "model_version",
-        haversine_km(F.col("latitude"), F.col("longitude"), F.col("home_lat"),
-                     F.col("home_lon")).alias("distance_from_home"),
-        F.coalesce(F.col("_status"), F.lit("new")).alias("triage_status"))
+        "transaction_id", F.col("status").alias("_status"), F.col("updated_at").alias("last_update"))
+    return rows.join(status, "transaction_id", "left").withColumn(
+        "triage_status", F.coalesce(F.col("_status"), F.lit("new"))).drop("_status")
+
+
+def _distance_from_home() -> Column:
+    return haversine_km(F.col("latitude"), F.col("longitude"), F.col("home_lat"), F.col("home_lon"))
+
+
+def investigation_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per transaction: features, current score, distance and triage status."""
+    scored = _with_score(build_serving_features(spark, data_dir), spark, data_dir)
+    return _with_status(scored, spark, data_dir).withColumn(
+        "distance_from_home", _distance_from_home()).select(*VIEW_COLUMNS)
+
+
+def scored_transactions(spark: SparkSession, data_dir: str,
+                        attributes: tuple[str, ...] = ()) -> DataFrame:
+    """Clean transactions with their current score and the named cardholder attributes."""
+    rows = clean_transactions(spark, data_dir)
+    if attributes:
+        holders = customer_attributes(tables.cardholders(spark, data_dir))
+        rows = rows.join(holders.select("customer_id", *attributes), "customer_id", "left")
+    return _with_score(rows, spark, data_dir)
 
 
 def _flagged() -> Column:
@@ -79,15 +101,13 @@ def transactions_in_range(spark: SparkSession, data_dir: str, date_range: str =
     """
     if date_range not in ("today", "7d", "30d", "all"):
         raise ValueError(f"unknown date range {date_range!r}")
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     cols = ["transaction_id", "customer_id", "timestamp", "amount", "fraud_probability",
             "is_fraud_predicted"]
     if date_range == "all":
         return view.select(*cols)
-    shared_folder(spark)
-    view = view.select(*cols).checkpoint()
     if as_of is None:
-        as_of = view.agg(F.max("timestamp")).first()[0]
+        as_of = clean_transactions(spark, data_dir).agg(F.max("timestamp")).first()[0]
     if as_of is None:
         return view.select(*cols).limit(0)
     end = F.lit(as_of).cast("timestamp")
@@ -102,7 +122,7 @@ def transactions_in_range(spark: SparkSession, data_dir: str, date_range: str =
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures over the whole view."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     return view.agg(*_volume(), F.count("fraud_probability").alias("scored"),
                     F.count_distinct("customer_id").alias("customers")).select(
         *_volume_out(), "scored", "customers")
@@ -110,14 +130,14 @@ def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transactions and flagged fraud."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     return view.groupBy(utc_date(F.unix_seconds("timestamp")).alias("event_date")).agg(
         *_volume()).select("event_date", *_volume_out())
 
 
 def fraud_trend_hourly_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly flagged-fraud trend per merchant category."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     return view.groupBy(utc_hour_start(F.unix_seconds("timestamp")).alias("hour_start"),
                         "merchant_category").agg(*_volume()).select(
         "hour_start", "merchant_category", *_volume_out())
@@ -125,7 +145,7 @@ def fraud_trend_hourly_by_merchant(spark: SparkSession, data_dir: str) -> DataFr
 
 def fraud_trend_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flagged-fraud trend per device type."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     return view.groupBy(utc_date(F.unix_seconds("timestamp")).alias("event_date"),
                         "device_type").agg(*_volume()).select(
         "event_date", "device_type", *_volume_out())
@@ -137,9 +157,10 @@ def fraud_alerts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     ``orderBy().limit(k)`` plans as a per-partition top-k merged once, so only
     k rows per partition move.
     """
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     top = view.where(_flagged()).orderBy(F.col("fraud_probability").desc(),
                                          F.col("transaction_id").asc()).limit(k)
+    top = _with_status(top, spark, data_dir)
     w = Window.orderBy(F.col("fraud_probability").desc(), F.col("transaction_id").asc())
     return top.select(F.row_number().over(w).alias("alert_rank"), "transaction_id",
                       "customer_id", "timestamp", "amount", "fraud_probability",
@@ -150,7 +171,7 @@ def drill_down_page(spark: SparkSession, data_dir: str, customer_id: str | None
                     merchant_category: str | None = None, min_amount: float | None = None,
                     flagged_only: bool = True, page: int = 0, page_size: int = 50) -> DataFrame:
     """One page of the filtered view, newest first (then transaction id)."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     if customer_id is not None:
         view = view.where(F.col("customer_id") == customer_id)
     if merchant_category is not None:
@@ -163,20 +184,21 @@ def drill_down_page(spark: SparkSession, data_dir: str, customer_id: str | None
     upto = ordered.limit((page + 1) * page_size)
     w = Window.orderBy(F.col("timestamp").desc(), F.col("transaction_id").asc())
     numbered = upto.select((F.row_number().over(w) - 1).cast("long").alias("position"), "*")
-    return numbered.where(F.col("position") >= page * page_size).select(
+    rows = numbered.where(F.col("position") >= page * page_size)
+    return _with_status(rows, spark, data_dir).select(
         "position", "transaction_id", "timestamp", "customer_id", "amount", "merchant_category",
         "fraud_probability", "triage_status")
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction city: volume, flagged fraud, centroid, mean distance and risk mark."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir, ("home_lat", "home_lon"))
     risk = tables.cities(spark, data_dir).select(
         F.col("city").alias("transaction_city"), "high_risk")
     per_city = view.groupBy("transaction_city").agg(
         *_volume(), F.avg("latitude").alias("centroid_lat"),
         F.avg("longitude").alias("centroid_lon"),
-        F.avg("distance_from_home").alias("mean_distance_km"))
+        F.avg(_distance_from_home()).alias("mean_distance_km"))
     # The city list is a fixed reference table, so broadcasting it is safe.
     return per_city.join(F.broadcast(risk), "transaction_city", "left").select(
         "transaction_city", *_volume_out(), "centroid_lat", "centroid_lon", "mean_distance_km",
@@ -185,25 +207,28 @@ def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: spend, activity span, variety, flags, top probability and risk."""
-    view = investigation_view(spark, data_dir)
-    return view.groupBy("customer_id").agg(
+    view = scored_transactions(spark, data_dir)
+    profiles = view.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"), money_sum(F.col("amount")).alias("total_amount"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
         F.count_distinct("transaction_city").alias("distinct_cities"),
         F.count_distinct("device_type").alias("distinct_devices"),
         F.count_if(_flagged()).alias("flagged"),
-        F.max("fraud_probability").alias("max_probability"),
+        F.max("fraud_probability").alias("max_probability"))
+    # Attributes join one row per customer, not every transaction of a busy one.
+    holders = customer_attributes(tables.cardholders(spark, data_dir)).groupBy("customer_id").agg(
         F.max("risk_score").alias("risk_score"),
         F.max("customer_home_city").alias("customer_home_city"))
+    return profiles.join(holders, "customer_id", "left")
 
 
 def open_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged, unresolved transactions: escalated first, then most suspicious."""
-    view = investigation_view(spark, data_dir)
-    status = current_triage_status(spark, data_dir).select(
-        "transaction_id", F.col("updated_at").alias("last_update"))
-    queue = view.where(_flagged() & F.col("triage_status").isin(*triage.OPEN_STATUSES)).join(
-        status, "transaction_id", "left")
+    view = scored_transactions(spark, data_dir)
+    flagged = view.where(_flagged()).select(
+        "transaction_id", "customer_id", "amount", "fraud_probability")
+    queue = _with_status(flagged, spark, data_dir).where(
+        F.col("triage_status").isin(*triage.OPEN_STATUSES))
     order = [(F.col("triage_status") == "escalated").desc(), F.col("fraud_probability").desc(),
              F.col("transaction_id").asc()]
     return global_row_number(queue, order, "queue_rank").select(
@@ -218,7 +243,7 @@ def _city_key(city: Column) -> Column:
 
 def high_risk_city_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and flagged fraud in high-risk cities, by cardholders at home or away."""
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir, ("customer_home_city",))
     ref = tables.cities(spark, data_dir).select(
         F.col("city"), F.col("high_risk"), _city_key(F.col("city")).alias("_key"))
     matched = view.join(F.broadcast(ref), _city_key(F.col("transaction_city")) == F.col("_key"))
@@ -246,7 +271,7 @@ def merchant_category_drift(spark: SparkSession, data_dir: str,
     flagged share from its trailing value.  The per-day table is small (days x
     categories), so the day totals and trailing sums are windows over it.
     """
-    view = investigation_view(spark, data_dir)
+    view = scored_transactions(spark, data_dir)
     daily = view.groupBy(utc_date(F.unix_seconds("timestamp")).alias("event_date"),
                          "merchant_category").agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(_flagged()).alias("flagged"))
@@ -288,10 +313,11 @@ def new_device_transactions(spark: SparkSession, data_dir: str,
     Only customers with an earlier transaction are considered (a first
     transaction is not a device switch).  ``last_device_use`` is the previous
     use of the same device type by the customer, null if never; the current
-    score and triage status come from the investigation view.
+    score and triage status are those of the investigation view.
     """
     from cardwatch.operators.previous import with_previous
-    view = investigation_view(spark, data_dir).select(
+    shared_folder(spark)
+    view = _with_status(scored_transactions(spark, data_dir), spark, data_dir).select(
         "transaction_id", "customer_id", "timestamp", "device_type", "amount",
         "fraud_probability", "is_fraud_predicted", "triage_status").checkpoint()
     same_device = with_previous(view, ["timestamp"], prefix="dev_",
