@@ -57,6 +57,17 @@ def _read_matrix(spark: SparkSession, path: str) -> DataFrame:
     return M.stable_layout(M.matrix(rows), M.training_partitions(rows.count()))
 
 
+def _write_split_rows(spark: SparkSession, data_dir: str, profile: str, fitted_path: str,
+                      holdout_path: str) -> None:
+    """Write the labelled feature rows, split by time into fitted and hold-out rows."""
+    rows = features.training_features(tables.labelled_payments(spark, data_dir),
+                                      tables.cardholders(spark, data_dir), profile=profile)
+    fitted_rows, holdout_rows = M.split_by_time(rows)
+    keep = ["transaction_id", "timestamp", M.LABEL] + MODEL_INPUTS
+    fitted_rows.select(*keep).write.parquet(fitted_path)
+    holdout_rows.select(*keep).write.parquet(holdout_path)
+
+
 def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
           boosted: M.BoostedParams = M.BoostedParams(), profile: str = "trailing") -> Training:
     """Train both models once per inputs and settings; publish bundle, report and run log."""
@@ -72,13 +83,7 @@ def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestP
                    run_log=os.path.join(shared_folder(spark), "run_log"),
                    run_id=M.bundle_version(key + root))
 
-    rows = features.training_features(tables.labelled_payments(spark, data_dir),
-                                      tables.cardholders(spark, data_dir), profile=profile)
-    fitted_rows, holdout_rows = M.split_by_time(rows)
-    keep = ["transaction_id", "timestamp", M.LABEL] + MODEL_INPUTS
-    fitted_rows.select(*keep).write.parquet(run.fitted_path)
-    holdout_rows.select(*keep).write.parquet(run.holdout_path)
-
+    _write_split_rows(spark, data_dir, profile, run.fitted_path, run.holdout_path)
     fitted = _read_matrix(spark, run.fitted_path).persist(StorageLevel.MEMORY_AND_DISK)
     holdout = _read_matrix(spark, run.holdout_path)
     models = {kind: M.fit(fitted, kind, forest, boosted) for kind in M.MODEL_KINDS}
@@ -256,12 +261,15 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
                boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Grid search on time-ordered folds of the fitted rows; mean validation ROC area.
 
-    ``forest`` and ``boosted`` select the training run whose fitted rows are
-    searched; the grid sets depth and size, the other settings come from them.
+    The grid sets depth and size; the other settings come from ``forest`` and
+    ``boosted``.  No model is trained outside the search.
     """
     from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-    run = train(spark, data_dir, forest, boosted)
-    rows = spark.read.parquet(run.fitted_path)
+    use_utc(spark)
+    root = fresh_path(spark, "tuning")
+    fitted_path = os.path.join(root, "fitted_rows")
+    _write_split_rows(spark, data_dir, "trailing", fitted_path, os.path.join(root, "holdout_rows"))
+    rows = spark.read.parquet(fitted_path)
     numbered = global_row_number(rows, [F.col("timestamp").asc(), F.col("transaction_id").asc()],
                                  "_pos")
     n = rows.count()
@@ -304,7 +312,8 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
         if cur is None or (-auc, size, depth) < (-cur[3], cur[2], cur[1]):
             best[kind] = (kind, depth, size, auc)
     for kind, (_, depth, size, auc) in best.items():
-        M.append_run_log(spark, run.run_log, run.run_id, kind,
+        M.append_run_log(spark, os.path.join(shared_folder(spark), "run_log"),
+                         M.bundle_version(root), kind,
                          {"best_depth": depth, "best_size": size, "best_roc_auc": auc}, "tuning")
     return spark.createDataFrame(
         [(k, d, s, a, best[k][1:3] == (d, s)) for k, d, s, a in results],
