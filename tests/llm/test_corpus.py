@@ -77,6 +77,16 @@ def test_linked_groups_match_all_pairs(spark, texts, size, percent):
     assert collections.Counter(map(tuple, found)) == wanted
 
 
+def test_long_texts_with_bitmaps_of_different_lengths_link(spark):
+    own = [f"w{k}" for k in range(2100)]
+    short, long = " ".join(own[:2040]), " ".join(own)
+    lengths = {len(shingle_join.parity_bitmap(np.arange(n, dtype=np.uint64))) for n in (2036, 2096)}
+    assert lengths == {16, 32}
+    other = " ".join(f"v{k}" for k in range(2100))
+    found = shingle_join.linked_groups(table(spark, [(4, long), (2, short), (7, other)])).collect()
+    assert sorted(map(tuple, found)) == [(2, 2036, 2), (4, 2096, 2), (7, 2096, 7)]
+
+
 def test_components_of_a_chain_and_loops(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (3, 2), (100, 90)], "a long, b long")
     found = dict(map(tuple, connected_components(edges).collect()))
