@@ -2,7 +2,7 @@
 
 import os
 
-from cardwatch.plans import evaluation, transactions
+from cardwatch.plans import evaluation, investigation, transactions
 
 
 def _plan(df) -> str:
@@ -31,3 +31,9 @@ def test_dedup_limits_before_shuffle(spark, data_root):
 def test_rank_metrics_avoid_single_partition(spark, data_root):
     plan = _plan(evaluation.roc_auc_by_version(spark, os.path.join(data_root, "sf0.01")))
     assert "SinglePartition" not in plan
+
+
+def test_trend_reads_no_cardholders_and_no_features(spark, data_root):
+    plan = _plan(investigation.fraud_trend_daily(spark, os.path.join(data_root, "sf0.01")))
+    assert "home_city" not in plan and "hashpartitioning(customer_id" not in plan
+    assert "Scan ExistingRDD" not in plan
