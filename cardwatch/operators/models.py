@@ -15,7 +15,7 @@ import datetime as dt
 import hashlib
 import json
 import os
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators.features import MODEL_INPUTS
 from cardwatch.operators.model_inputs import model_inputs
 from cardwatch.operators.ranking import global_row_number
+from cardwatch.session import path_exists
 
 LABEL = "is_fraud"
 WEIGHT = "_weight"
@@ -155,6 +156,44 @@ def probability(model, df: DataFrame) -> DataFrame:
                              vector_to_array(F.col("probability")).getItem(1))
 
 
+def _first_rounds(spark: SparkSession, model: GBTClassificationModel,
+                  rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after its first ``rounds`` rounds."""
+    whole = model._java_obj
+    return GBTClassificationModel(spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{rounds}", whole.trees()[:rounds], whole.treeWeights()[:rounds])
+    ).setFeaturesCol(FEATURES)
+
+
+def scores_by_size(fitted: DataFrame, scored: DataFrame, kind: str, sizes: list[int],
+                   forest: ForestParams, boosted: BoostedParams) -> DataFrame:
+    """Rows of ``scored`` with their probability under models of several sizes.
+
+    One row per input row and size: is_fraud, size, fraud_probability.  Boosted models are
+    the first rounds of one fit.  Forests grow by further trees with a seed of their own, so
+    no tree is fitted twice.
+    """
+    sizes = sorted(sizes)
+    columns, votes = [], F.lit(0.0)
+    if kind == "boosted":
+        whole = fit(fitted, kind, forest, replace(boosted, max_iter=sizes[-1]))
+    for size, smaller in zip(sizes, [0] + sizes):
+        raw, probability_of = f"_raw_{size}", f"_probability_{size}"
+        if kind == "boosted":
+            model = _first_rounds(scored.sparkSession, whole, size)
+            value = vector_to_array(F.col(probability_of)).getItem(1)
+        else:
+            model = fit(fitted, kind, replace(forest, num_trees=size - smaller,
+                                              seed=forest.seed + smaller), boosted)
+            # Each tree adds its class shares to the raw prediction.
+            votes = votes + vector_to_array(F.col(raw)).getItem(1)
+            value = votes / size
+        model.setRawPredictionCol(raw).setProbabilityCol(probability_of).setPredictionCol("")
+        scored = model.transform(scored)
+        columns.append(F.struct(F.lit(size).alias("size"), value.alias("fraud_probability")))
+    return scored.select(LABEL, F.inline(F.array(*columns)))
+
+
 def load_model(kind: str, path: str):
     if kind == "forest":
         return RandomForestClassificationModel.load(path)
@@ -180,6 +219,27 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     return Bundle(path=path, **meta)
 
 
+def publish_bundle(spark: SparkSession, published: str, bundle: Bundle) -> None:
+    """Add a saved bundle to the table of published ones, where later sessions find it."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(bundle.version, bundle.path, now)],
+                          "version string, path string, published_at timestamp").coalesce(1) \
+        .write.mode("append").parquet(published)
+
+
+def published_bundle(spark: SparkSession, published: str, version: str | None = None) -> Bundle:
+    """The published bundle of that version, by default the newest."""
+    found = None
+    if path_exists(spark, published):
+        known = spark.read.parquet(published)
+        if version is not None:
+            known = known.where(F.col("version") == version)
+        found = known.orderBy(F.desc("published_at"), F.desc("version")).first()
+    if found is None:
+        raise ValueError(f"no published bundle {version or ''}".rstrip())
+    return load_bundle(spark, found["path"])
+
+
 def score(rows: DataFrame, bundle: Bundle, kind: str | None = None,
           model=None) -> DataFrame:
     """Score feature rows with a bundle model: transaction_id and fraud_probability."""

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +43,9 @@ class Training:
         return os.path.join(self.path, "holdout_scores", kind)
 
 
+#: Table of all published bundles, under the shared folder.
+PUBLISHED = "published_bundles"
+
 _RUNS: dict[str, Training] = {}
 
 
@@ -110,6 +112,7 @@ def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestP
                           threshold=float(summary[best]["threshold"]),
                           thresholds={k: float(summary[k]["threshold"]) for k in summary})
     M.save_bundle(run.bundle, models)
+    M.publish_bundle(spark, os.path.join(shared_folder(spark), PUBLISHED), run.bundle)
     M.append_run_log(spark, run.run_log, run.run_id, "forest",
                      {f"rf_{k}": v for k, v in asdict(forest).items()}, "param")
     M.append_run_log(spark, run.run_log, run.run_id, "boosted",
@@ -199,10 +202,12 @@ def score_transactions(spark: SparkSession, data_dir: str,
                        boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Score every serving feature row with the bundle; write and return the predictions."""
     run = train(spark, data_dir, forest, boosted)
-    bundle = M.load_bundle(spark, run.bundle.path)
-    feats = build_serving_features(spark, data_dir)
+    return _written_predictions(spark, data_dir, M.load_bundle(spark, run.bundle.path))
+
+
+def _written_predictions(spark: SparkSession, data_dir: str, bundle: M.Bundle) -> DataFrame:
     t = F.lit(float(bundle.threshold))
-    predictions = M.score(feats, bundle).select(
+    predictions = M.score(build_serving_features(spark, data_dir), bundle).select(
         "transaction_id", "fraud_probability",
         F.when(F.col("fraud_probability") >= t, 1).otherwise(0).alias("is_fraud_predicted"),
         t.alias("threshold_used"))
@@ -211,6 +216,22 @@ def score_transactions(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+def score_with_published_bundle(spark: SparkSession, data_dir: str,
+                                bundle_version: str | None = None) -> DataFrame:
+    """Score every serving feature row with a bundle that any earlier session published.
+
+    ``bundle_version`` names the bundle; by default it is the newest.  Nothing is trained
+    unless no bundle was ever published.  An unknown version is a ``ValueError``.
+    """
+    use_utc(spark)
+    published = os.path.join(shared_folder(spark), PUBLISHED)
+    if bundle_version is None and not path_exists(spark, published):
+        train(spark, data_dir)
+    bundle = M.published_bundle(spark, published, bundle_version)
+    return _written_predictions(spark, data_dir, bundle).withColumn(
+        "bundle_version", F.lit(bundle.version))
+
+
 def ensemble_score(spark: SparkSession, data_dir: str, w_forest: float = 0.5,
                    w_boosted: float = 0.5, forest: M.ForestParams = M.ForestParams(),
                    boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
@@ -253,6 +274,8 @@ def feature_importance(spark: SparkSession, data_dir: str,
 
 TUNE_DEPTHS = [4, 6, 8, 10]
 TUNE_SIZES = [50, 100, 200]
+#: Models fitted at the same time; small inputs leave most cores idle during one fit.
+TUNE_PARALLELISM = 8
 
 
 def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
@@ -262,9 +285,10 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
     """Grid search on time-ordered folds of the fitted rows; mean validation ROC area.
 
     The grid sets depth and size; the other settings come from ``forest`` and
-    ``boosted``.  No model is trained outside the search.
+    ``boosted``.  Each depth and fold is fitted once, at the largest size; the smaller
+    sizes are the first trees of that fit.  A fold without both classes has no area and
+    does not count in the mean.
     """
-    from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
     use_utc(spark)
     root = fresh_path(spark, "tuning")
     fitted_path = os.path.join(root, "fitted_rows")
@@ -276,45 +300,31 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
     fold_of = F.floor((F.col("_pos") - 1) * folds / F.lit(n)).cast("int").alias("_fold")
     data = M.matrix(rows).join(numbered.select("transaction_id", fold_of), "transaction_id")
     data = M.stable_layout(data, M.training_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
-    evaluator = BinaryClassificationEvaluator(labelCol=M.LABEL, rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC", numBins=0)
-    results = []
-    for kind in M.MODEL_KINDS:
-        weighted = M.with_class_weights(data, kind).withColumn(M.LABEL,
-                                                               F.col(M.LABEL).cast("double"))
-        if kind == "forest":
-            base = forest
-            learner = RandomForestClassifier(
-                labelCol=M.LABEL, featuresCol=M.FEATURES, weightCol=M.WEIGHT,
-                minInstancesPerNode=base.min_instances_per_node,
-                featureSubsetStrategy=base.feature_subset, seed=base.seed)
-            size_param = learner.numTrees
-        else:
-            base = boosted
-            learner = GBTClassifier(
-                labelCol=M.LABEL, featuresCol=M.FEATURES, weightCol=M.WEIGHT,
-                stepSize=base.step_size, subsamplingRate=base.subsampling_rate,
-                minInstancesPerNode=base.min_instances_per_node,
-                featureSubsetStrategy=base.feature_subset, seed=base.seed, checkpointInterval=10)
-            size_param = learner.maxIter
-        grid = (ParamGridBuilder().addGrid(learner.maxDepth, depths)
-                .addGrid(size_param, sizes).build())
-        cv = CrossValidator(estimator=learner, estimatorParamMaps=grid, evaluator=evaluator,
-                            foldCol="_fold", parallelism=8, seed=42)
-        fitted = cv.fit(weighted)
-        for params, auc in zip(grid, fitted.avgMetrics):
-            results.append((kind, int(params[learner.maxDepth]), int(params[size_param]),
-                            float(auc)))
+    data.count()
+
+    def fit_and_score(setting: tuple[str, int, int]) -> None:
+        kind, depth, fold = setting
+        scores = M.scores_by_size(data.where(F.col("_fold") != fold), data.where(F.col("_fold") == fold),
+                                  kind, sizes, replace(forest, max_depth=depth),
+                                  replace(boosted, max_depth=depth))
+        scores.write.parquet(os.path.join(root, "scores", f"model={kind}", f"depth={depth}",
+                                          f"fold={fold}"))
+
+    # The deepest boosted fits take longest, so they start first.
+    settings = [(kind, depth, fold) for kind in reversed(M.MODEL_KINDS)
+                for depth in sorted(depths, reverse=True) for fold in range(folds)]
+    with ThreadPool(TUNE_PARALLELISM) as pool:
+        pool.map(inheritable_thread_target(spark)(fit_and_score), settings, chunksize=1)
     data.unpersist()
-    best = {}
-    for kind, depth, size, auc in results:
-        cur = best.get(kind)
-        if cur is None or (-auc, size, depth) < (-cur[3], cur[2], cur[1]):
-            best[kind] = (kind, depth, size, auc)
+
+    setting = ["model", "depth", "size"]
+    areas = metrics.roc_auc(spark.read.parquet(os.path.join(root, "scores")), setting + ["fold"])
+    results = [tuple(r) for r in areas.groupBy(*setting).agg(F.avg("roc_auc")).collect()]
+    best = {kind: min((r for r in results if r[0] == kind),
+                      key=lambda r: (-(r[3] or 0.0), r[2], r[1])) for kind in M.MODEL_KINDS}
     for kind, (_, depth, size, auc) in best.items():
         M.append_run_log(spark, os.path.join(shared_folder(spark), "run_log"),
                          M.bundle_version(root), kind,
                          {"best_depth": depth, "best_size": size, "best_roc_auc": auc}, "tuning")
-    return spark.createDataFrame(
-        [(k, d, s, a, best[k][1:3] == (d, s)) for k, d, s, a in results],
-        "model string, depth int, size int, roc_auc double, best boolean")
+    return spark.createDataFrame([(*r, r == best[r[0]]) for r in sorted(results)],
+                                 "model string, depth int, size int, roc_auc double, best boolean")

@@ -96,6 +96,33 @@ def test_tune_model_small_grid(spark, run):
 
 
 
+def test_smaller_boosted_models_are_the_first_rounds(spark, run):
+    _, training = run
+    fitted = jobs._read_matrix(spark, training.fitted_path)
+    holdout = jobs._read_matrix(spark, training.holdout_path)
+    by_size = M.scores_by_size(fitted, holdout, "boosted", [2, 5], SMALL_FOREST, SMALL_BOOSTED)
+    for size in (2, 5):
+        alone = M.fit(fitted, "boosted", SMALL_FOREST, M.BoostedParams(max_iter=size, max_depth=3))
+        expected = sorted(r[0] for r in M.probability(alone, holdout).select("fraud_probability").collect())
+        found = sorted(r[0] for r in by_size.where(F.col("size") == size)
+                       .select("fraud_probability").collect())
+        assert found == pytest.approx(expected)
+
+
+def test_published_bundle_scores_without_training(spark, run, monkeypatch):
+    folder, training = run
+    expected = {r[0]: tuple(r) for r in
+                jobs.score_transactions(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()}
+    # As in a later session: no run is known, and training would be an error.
+    monkeypatch.setattr(jobs, "_RUNS", {})
+    monkeypatch.setattr(M, "fit", None)
+    out = jobs.score_with_published_bundle(spark, folder, training.bundle.version).collect()
+    assert {r[0]: tuple(r)[:4] for r in out} == expected and len(out) == len(expected)
+    assert {r["bundle_version"] for r in out} == {training.bundle.version}
+    with pytest.raises(ValueError):
+        jobs.score_with_published_bundle(spark, folder, "no such version")
+
+
 def test_feature_importance_ensemble_and_scoring(spark, run):
     folder, training = run
     imp = jobs.feature_importance(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()
