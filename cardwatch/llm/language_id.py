@@ -33,7 +33,7 @@ def fit(docs: DataFrame) -> tuple[list[str], dict[str, np.ndarray]] | None:
 
     Reads only documents that have a language and are not held out.  None if there are none.
     """
-    known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    known = docs.where((F.col("lang") != UNKNOWN) & ~held_out(F.col("doc_id")))
 
     def first(rows: DataFrame, count: int, *keys: str) -> DataFrame:
         order = Window.partitionBy("lang").orderBy(F.xxhash64(*keys), *keys)
@@ -83,17 +83,20 @@ def _pooled(net: dict[str, np.ndarray]):
     return run
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def languages(docs: DataFrame, model: tuple[list[str], dict[str, np.ndarray]] | None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, lang_pred and score (0 to 1).
 
     Null, empty and letterless texts give ``und`` and score 0, as does every text without
     a model.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     if model is None:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     names, net = model
-    found = docs.select("doc_id", "text", letters).mapInArrow(
+    found = docs.select("doc_id", "text", _has_letter().alias("has_letter")).mapInArrow(
         _pooled(net), "doc_id long, has_letter boolean, best int, score double")
     name = F.get(F.array(*map(F.lit, names)), F.col("best"))
     return found.select("doc_id", F.when(F.col("has_letter"), name).otherwise(UNKNOWN).alias("lang_pred"),
@@ -101,8 +104,14 @@ def languages(docs: DataFrame, model: tuple[list[str], dict[str, np.ndarray]] |
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text is in some language."""
-    found = languages(docs, fit(docs))
+    """The rows of ``docs``, all columns, whose text is in some language.
+
+    Without labels to learn from, every text with a letter counts as being in one.
+    """
+    model = fit(docs)
+    if model is None:
+        return docs.where(_has_letter())
+    found = languages(docs, model)
     unknown = saved(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct())
     return docs.join(ids_side(unknown), docs["doc_id"].eqNullSafe(unknown["doc_id"]), "left_anti")
 

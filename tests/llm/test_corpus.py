@@ -7,6 +7,7 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -221,6 +222,15 @@ def test_languages_of_held_out_documents(spark):
     assert language_id.with_known_language(docs).count() == 120
 
 
+@pytest.mark.parametrize("lang", ["NULL", "'und'", "IF(doc_id = 1, 'en', NULL)"])
+def test_texts_stay_when_no_language_label_is_usable(spark, lang):
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 4 == 2)
+    rows = [(held, "some words"), (200, "été"), (201, None), (202, ""), (203, "12 !")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn(
+        "lang", F.expr(lang.replace("= 1", f"= {held}")).cast("string"))
+    assert {r["doc_id"] for r in language_id.with_known_language(docs).collect()} == {held, 200}
+
+
 def test_odd_text_is_more_perplexing(spark, texts):
     odd = [(500, "#### %%%% 99 $$$$ @@@@ ^^^^ **** 11 &&&&" * 5)]
     docs = table(spark, texts + odd)
