@@ -1,18 +1,23 @@
 """Find and redact personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers in whole
-texts.  Each distinct value is a protected entity.  A word near an entity can reveal it
-even when the entity itself is removed.  How strongly it does is measured over the corpus
-(after Sanchez and Batet, "C-sanitized", 2016): the pointwise mutual information of word
-and entity as a share of the entity's information content.  At 1 the word occurs only
-with the entity.  Words that reach ``DISCLOSURE`` in at least ``SUPPORT`` different
-contexts of the entity are marked as well.
-
-Everything is built-in column functions; only words near entities are shuffled.
+texts.  Each distinct value is a protected entity.  A word that goes with an entity can
+reveal it even when the entity itself is removed.  How strongly it does is measured over
+the corpus (after Sanchez and Batet, "C-sanitized", 2016): the pointwise mutual information
+of word and entity as a share of the entity's information content.  At 1 the word occurs
+only with the entity.  Words that reach ``DISCLOSURE`` are marked wherever they occur.
+
+Word and entity go together if one document holds both, at any distance.  Few documents say
+little, so the share of a word's documents that hold the entity is estimated with ``PRIOR``
+more documents at the entity's base rate.  This also covers entities that occur only once.
+
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +31,9 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Share of an entity's information that a word may give, contexts it takes to tell, and
-#: characters on either side of an entity that make a context.
-DISCLOSURE, SUPPORT, CONTEXT = 0.8, 3, 60
+#: Share of an entity's information that a word may give, and how many documents at the
+#: entity's base rate are added to those with the word.
+DISCLOSURE, PRIOR = 0.8, 1
 
 #: Text without these cannot hold the kind.
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
@@ -36,16 +41,22 @@ _PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _WORD = r"[\p{L}\p{N}]{3,}"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches from the left without overlap: array of (start, end, value), in characters."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches from the left without overlap: array of (start, end, value), in characters.
+
+    With ``wanted`` only values for which it holds; long texts with few of them take linear time.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("out"))
+        more = F.concat(state["out"], F.array(F.struct(
+            start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
+        if wanted is not None:
+            more = F.when(wanted(pair["value"]), more).otherwise(state["out"])
+        return F.struct(end.alias("at"), more.alias("out"))
 
     pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -93,44 +104,36 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def _context_words(entities: DataFrame) -> DataFrame:
-    """Words near each entity: key, entity, context (a hash of the words around), start, end, term."""
-    each = entities.select("key", "text", F.explode("found").alias("e"))
-    begin = F.greatest(F.col("e.start") - CONTEXT, F.lit(0))
-    before = F.substring("text", begin + 1, F.col("e.start") - begin)
-    after = F.substring("text", F.col("e.end") + 1, F.lit(CONTEXT))
-    # A word cut by the edge of the context is left out.
-    head = F.when(begin > 0, F.char_length(F.regexp_extract(before, r"^\S*", 0))).otherwise(0)
-    tail = F.char_length(F.regexp_replace(after, r"\S*$", ""))
-    sides = each.select(
-        "key", F.xxhash64("e.kind", "e.value").alias("entity"), F.xxhash64(before, after).alias("context"),
-        F.explode(F.array(
-            F.struct((begin + head).alias("at"), F.substring(before, head + 1, F.lit(CONTEXT)).alias("side")),
-            F.struct(F.col("e.end").alias("at"), F.substring(after, F.lit(1), tail).alias("side")))).alias("s"))
-    return (sides.select("key", "entity", "context", "s.at", F.explode(matches(F.col("s.side"), _WORD)).alias("w"))
-            .select("key", "entity", "context", (F.col("at") + F.col("w.start")).alias("start"),
-                    (F.col("at") + F.col("w.end")).alias("end"), F.xxhash64(F.lower("w.value")).alias("term")))
-
-
-def revealing_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
+def _words(text: Column) -> Column:
+    """Hashes of the distinct words of a text."""
+    return F.transform(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))),
+                       lambda word: F.xxhash64(word))
+
+
+def revealing_terms(marked: DataFrame) -> DataFrame:
     """Pairs (entity, term) whose disclosure reaches the threshold, with that disclosure.
 
-    Repeated copies of one context count once.  Terms are counted over all ``docs``.
+    ``marked`` (text, found) are all documents; each counts once for every word and entity in it.
     """
-    contexts = near.select("entity", "context", "term").distinct()
-    pairs = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(
-        F.col("both") >= SUPPORT)
-    alone = contexts.groupBy("entity").agg(F.count_distinct("context").alias("entity_n"))
-    pairs = saved(pairs.join(alone, "entity"))
-    terms = saved(pairs.select("term").distinct())
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    uses = (docs.select(F.explode(words).alias("word")).select(F.xxhash64("word").alias("term"))
-            .join(ids_side(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("term_n")))
-    total = F.lit(float(max(2, docs.count())))
-    # A context count can exceed the number of documents with the word when one repeats it.
-    shared = F.log(F.col("both") * total / (F.col("entity_n") * F.greatest("term_n", "both")))
-    share = shared / F.log(F.greatest(total / F.col("entity_n"), F.lit(1.0001)))
-    return pairs.join(uses, "term").withColumn("disclosure", share).where(
+    total = F.lit(float(max(2, marked.count())))
+    holders = saved(marked.where("size(found) > 0").select(
+        F.monotonically_increasing_id().alias("holder"), _words(F.col("text")).alias("terms"),
+        F.array_distinct(F.transform("found", lambda x: F.xxhash64(x["kind"], x["value"]))).alias("entities")))
+    entities = holders.select("holder", F.explode("entities").alias("entity"))
+    known = saved(entities.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n")).withColumn(
+        "base", F.least(F.col("entity_n") / total, F.lit(0.9999))))
+    # A word in more documents than this misses the threshold even if all of the entity's have it.
+    known = known.withColumn("most", (F.col("entity_n") + PRIOR) / F.pow("base", F.lit(1 - DISCLOSURE)))
+    entities = entities.join(ids_side(known), "entity")
+    limits = entities.groupBy("holder").agg(F.max("most").alias("limit"))
+    uses = marked.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("term_n"))
+    terms = (holders.join(limits, "holder").select("holder", "limit", F.explode("terms").alias("term"))
+             .join(uses, "term").where("term_n <= limit").select("holder", "term", "term_n"))
+    pairs = (terms.join(entities, "holder").where("term_n <= most")
+             .groupBy("entity", "term", "term_n", "base").agg(F.count(F.lit(1)).alias("both")))
+    share = (F.col("both") + PRIOR * F.col("base")) / (F.col("term_n") + PRIOR)
+    return pairs.withColumn("disclosure", 1 - F.log(share) / F.log("base")).where(
         F.col("disclosure") >= DISCLOSURE).select("entity", "term", "disclosure")
 
 
@@ -138,19 +141,26 @@ def find_private(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, text, found and terms.
 
     ``found`` holds personal data as (kind, start, end, value) and ``terms`` the spans
-    (start, end) of revealing words.  Null and empty texts have neither.  Rows that repeat
-    doc_id and text have equal spans.
+    (start, end) of revealing words outside of it, in any document.  Null and empty texts have
+    neither.  Rows that repeat doc_id and text have equal spans.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.xxhash64("doc_id", "text").alias("key"))
     marked = docs.withColumn("found", personal_data(F.col("text")))
-    near = saved(_context_words(marked.where("size(found) > 0")))
-    terms = (near.join(revealing_terms(near, docs), ["entity", "term"])
-             .groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    terms = saved(terms)
+    revealing = saved(revealing_terms(marked).select("term").distinct())
+    holders = saved(docs.select("key", F.explode(_words(F.col("text"))).alias("term"))
+                    .join(ids_side(revealing), "term").groupBy("key").agg(F.collect_set("term").alias("own")))
+
+    def outside(word: Column) -> Column:
+        return ~F.exists("found", lambda x: (x["start"] < word["end"]) & (word["start"] < x["end"]))
+
+    spans = F.transform(
+        F.filter(matches(F.col("text"), _WORD, lambda value: F.array_contains(
+            "own", F.xxhash64(F.lower(value)))), outside),
+        lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return marked.join(ids_side(terms), "key", "left").select(
-        "doc_id", "text", "found", F.coalesce("terms", none).alias("terms"))
+    return marked.join(ids_side(holders), "key", "left").select(
+        "doc_id", "text", "found", F.when(F.col("own").isNotNull(), spans).otherwise(none).alias("terms"))
 
 
 def redacted(docs: DataFrame) -> DataFrame:

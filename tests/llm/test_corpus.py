@@ -194,6 +194,15 @@ def test_personal_data_and_revealing_words(spark):
     assert found[20]["clean"] == found[20]["text"] and found[90]["clean"] == ""
 
 
+def test_a_revealing_name_is_marked_at_any_distance_and_without_the_address(spark):
+    # The name and the address are made up for this test.
+    rows = [(1, f"Quillon came by. {'plain words of many ' * 10} Write to q.box@example.org"),
+            (2, "plain words of Quillon")] + [(i, "plain words of many, write to many") for i in range(3, 400)]
+    found = {r["doc_id"]: r["clean"] for r in private_terms.redacted(table(spark, rows)).collect()}
+    assert found[1].startswith("[name] ") and found[1].endswith("[email]") and found[2] == "plain words of [name]"
+    assert found[3] == rows[2][1]
+
+
 def test_gradients_match_differences():
     net = {k: v.astype(np.float64) for k, v in byte_network.new_network(3).items()}
     rows, draw = np.zeros((4, 16), np.uint8), np.random.default_rng(1)
