@@ -9,8 +9,8 @@ looked up by its rarest words alone, so the index stores postings (document,
 position) only for those.  A posting minus the word's position in the item is
 the offset at which the item would have to start; where the rarest words of a
 window agree on that offset, the words of the document are compared with the
-item's.  The same postings also give proximity matches: documents where an
-item's rarest words lie within a short span in any order.
+item's.  The same postings also give proximity matches: documents where most of
+the rarest words of a stretch of an item lie within a short span in any order.
 
 Documents are known by a hash of their id and text, so rows that repeat an id
 with another text are told apart.
@@ -26,7 +26,8 @@ from cardwatch.llm.common import ascii_lower, ids_side, read_corpus, saved
 WINDOW = 13
 #: Rarest words that must agree on an offset before texts are compared.
 ANCHORS = 2
-#: Proximity: so many of an item's rarest words within so many words of a document.
+#: Proximity: so many rarest words are sought for each stretch of an item, and more than half
+#: of them must lie within so many words of a document.  A stretch is no longer than that.
 NEAR_WORDS, NEAR_SPAN = 4, 40
 
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -57,9 +58,11 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def rarest_words(items: DataFrame, docs: DataFrame) -> DataFrame:
-    """Item words with their use: item, at, term, windows (starts they anchor) and near.
+    """Item words with their use: item, at, term, windows (starts they anchor), near and asked.
 
-    ``near`` marks the item's rarest distinct words.  Numbers of uses come from all ``docs``.
+    ``near`` is the stretch of the item if the word is one of its rarest distinct words that
+    ``docs`` hold, and ``asked`` how many of them a proximity match needs.  Numbers of uses come
+    from all ``docs``.
     """
     places = saved(items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("at", "word"))
                    .select("item", "n", "at", F.xxhash64("word").alias("term")))
@@ -72,13 +75,17 @@ def rarest_words(items: DataFrame, docs: DataFrame) -> DataFrame:
                .select("item", F.col("at").alias("start"),
                        F.explode(F.slice(F.array_sort("window"), 1, ANCHORS)).alias("w"))
                .groupBy("item", F.col("w.at").alias("at")).agg(F.collect_list("start").alias("windows")))
-    rising = Window.partitionBy("item").orderBy("uses", "term")
-    near = (places.select("item", "term", "uses").distinct()
-            .withColumn("rank", F.row_number().over(rising)).where(F.col("rank") <= NEAR_WORDS)
-            .select("item", "term", F.lit(True).alias("near")))
-    return (places.join(anchors, ["item", "at"], "left").join(near, ["item", "term"], "left")
-            .where("windows is not null or near").select("item", "at", "term", "windows",
-                                                         F.coalesce("near", F.lit(False)).alias("near")))
+    stretches = F.ceil(F.col("n") / NEAR_SPAN)
+    places = places.withColumn("stretch", F.floor(F.col("at") * stretches / F.col("n")))
+    stretch = Window.partitionBy("item", "stretch")
+    near = (places.select("item", "stretch", "term", "uses").distinct()
+            .withColumn("asked", F.floor(F.least(F.count(F.lit(1)).over(stretch), F.lit(NEAR_WORDS)) / 2) + 1)
+            .where("uses > 0").withColumn("rank", F.row_number().over(stretch.orderBy("uses", "term")))
+            .where(F.col("rank") <= NEAR_WORDS)
+            .select("item", "stretch", "term", F.col("stretch").alias("near"), "asked"))
+    return (places.join(anchors, ["item", "at"], "left").join(near, ["item", "stretch", "term"], "left")
+            .where("windows is not null or near is not null")
+            .select("item", "at", "term", "windows", "near", "asked"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -99,20 +106,20 @@ def _offsets(postings: DataFrame, rare: DataFrame) -> DataFrame:
 
 
 def near_matches(postings: DataFrame, rare: DataFrame) -> DataFrame:
-    """Documents (key, item) with all of an item's rarest words within ``NEAR_SPAN`` words."""
-    wanted = rare.where("near").select("item", "term").distinct()
-    count = wanted.groupBy("item").agg(F.count(F.lit(1)).alias("asked"))
+    """Documents (key, item) with most of the rarest words of a stretch of an item within ``NEAR_SPAN`` words."""
+    wanted = rare.where("near is not null").select("item", "near", "term", "asked").distinct()
     # A span starts in one stretch of the text and ends there or in the next.
     stretch = F.floor(F.col("at") / NEAR_SPAN)
-    found = (postings.join(wanted, "term")
-             .select("key", "item", "term", "at", F.explode(F.array(stretch, stretch - 1)).alias("stretch")))
-    several = (found.groupBy("key", "item", "stretch").agg(F.count_distinct("term").alias("found"))
-               .join(count, "item").where("found = asked").select("key", "item", "stretch", "asked"))
-    ahead = (Window.partitionBy("key", "item", "stretch").orderBy("at")
+    found = (postings.join(wanted, "term").select("key", "item", "near", "asked", "term", "at",
+                                                  F.explode(F.array(stretch, stretch - 1)).alias("stretch")))
+    several = (found.groupBy("key", "item", "near", "stretch", "asked")
+               .agg(F.count_distinct("term").alias("found"))
+               .where("found >= asked").select("key", "item", "near", "stretch"))
+    ahead = (Window.partitionBy("key", "item", "near", "stretch").orderBy("at")
              .rangeBetween(0, NEAR_SPAN - 1))
-    return (found.join(several, ["key", "item", "stretch"])
+    return (found.join(several, ["key", "item", "near", "stretch"])
             .withColumn("here", F.size(F.collect_set("term").over(ahead)))
-            .where("here = asked").select("key", "item").distinct())
+            .where("here >= asked").select("key", "item").distinct())
 
 
 def _compared(docs: DataFrame, offsets: DataFrame, items: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with its overlap with ``benchmark``.
 
     Columns: doc_id, key, n_words, n_hit (words inside any occurrence of a window), n_items,
-    item_ids (array of string, sorted), n_near (items near by rarest words) and contaminated:
+    item_ids (array of string, sorted), n_near (items with a proximity match) and contaminated:
     at least one hit, and hits are a twentieth of the words or more.  Null, empty and
     wordless texts have no words and no hit; so do all texts if the benchmark has no words.
     """

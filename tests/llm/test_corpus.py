@@ -144,6 +144,18 @@ def test_benchmark_passages_match_a_plain_search(spark, texts):
     assert collections.Counter((r["doc_id"], r["n_words"], r["n_hit"], tuple(r["item_ids"])) for r in rows) == wanted
 
 
+def test_long_and_reworded_items_are_near(spark):
+    item = [f"w{k}" for k in range(120)]
+    common = [word for k, word in enumerate(item) if k % 5 < 3]
+    reworded = [f"v{k}" if k % 5 < 3 or k == 33 else item[k] for k in range(30, 90)]
+    apart = [word for k in range(0, 120, 3) for word in (item[k], *["and"] * 20)]
+    docs = table(spark, [(1, " ".join(item)), (2, " ".join(reworded)), (3, " ".join(apart)),
+                         *((k, " ".join(common)) for k in range(4, 9))])
+    benchmark = spark.createDataFrame([(1, " ".join([*item[:60], "unheard", *item[60:]]))], "item_id long, text string")
+    found = {r["doc_id"]: r["n_near"] for r in contamination.benchmark_overlap(docs, benchmark).collect()}
+    assert found == {1: 1, 2: 1} | {k: 0 for k in range(3, 9)}
+
+
 def test_the_mix_meets_its_targets(spark, texts):
     docs = table(spark, [row for row in texts if row[0] is not None and row[0] != 151])
     rows = mixing.words_taken(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
