@@ -208,7 +208,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     component = F.coalesce("component_id", "vec_id")
     return rows.join(nodes, "node", "left").select(
         "vec_id", F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+        component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
