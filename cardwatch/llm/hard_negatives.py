@@ -29,7 +29,9 @@ from cardwatch.llm.common import saved
 #: Rows in a block of the indexed table, and anchors in a block of queries.
 ROWS, ANCHORS = 4096, 16_384
 #: Anchors sought together, and dimensions added between two rounds of pruning.
-TOGETHER, STRETCH = 128, 8
+TOGETHER, STRETCH = 64, 16
+#: Pairs are followed one by one when no more than this share is left.
+FEW = 1 / 16
 #: Each threshold after the first is so much of the one before, and the last but one so much of the first.
 LOWER, LAST = 0.7, 0.02
 
@@ -40,46 +42,46 @@ class VectorIndex:
     def __init__(self, vectors: np.ndarray):
         size = vectors.shape[1]
         self.edges = np.append(np.arange(0, size, STRETCH), size)
-        self.values = vectors
+        self.values, self.rough = vectors, vectors.astype(np.float32)
         self.norms = self._norms(vectors)
 
     def _norms(self, vectors: np.ndarray) -> np.ndarray:
         """Norm of what lies before each edge, by edge and vector."""
         squares = np.cumsum(np.square(vectors), axis=1)
-        return np.sqrt(np.hstack([np.zeros((len(vectors), 1)), squares]))[:, self.edges].T
+        norms = np.sqrt(np.hstack([np.zeros((len(vectors), 1)), squares]))[:, self.edges].T
+        return np.ascontiguousarray(norms, np.float32)
 
     def scoring(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All pairs (query, row) that score at least ``least``, with their scores."""
-        stretches = len(self.edges) - 1
-        norms = self._norms(queries)
-        slack = 1e-9 * norms[-1].max(initial=0) * self.norms[-1].max(initial=0)
-        least_sum = least - slack
+        """All pairs (query, row) that score at least ``least``, with their scores.
+
+        Partial scores are in single precision, with room for rounding; final ones are exact.
+        """
+        norms, rough = self._norms(queries), queries.astype(np.float32)
+        least_sum = np.float32(least - 1e-4 * norms[-1].max(initial=0) * self.norms[-1].max(initial=0))
         # Up to the first listed stretch of a row no query of this batch reaches ``least``.
         reach = self.norms * norms.max(axis=1, initial=0)[:, None]
         listed = np.maximum((reach < least_sum).sum(axis=0) - 1, 0)
         rows = np.argsort(listed, kind="stable")
         rows = rows[reach[-1, rows] >= least_sum]
-        partial = np.zeros((len(rows), len(queries)))
+        listed = listed[rows]
+        partial = np.zeros((len(rows), len(queries)), np.float32)
         alive = np.ones(partial.shape, bool)
-        middle = stretches // 2
-        for at in range(stretches - 1, middle - 1, -1):
-            part = slice(self.edges[at], self.edges[at + 1])
-            end = int(np.searchsorted(listed[rows], at, "right"))
-            partial[:end] += self.values[rows[:end], part] @ queries[:, part].T
-            rest = np.maximum(listed[rows], at)
-            alive = partial + self.norms[rest, rows][:, None] * norms[rest] >= least_sum
-            some = alive.any(axis=1)
-            rows, partial, alive = rows[some], partial[some], alive[some]
-        row, query = np.nonzero(alive)
-        score, row = partial[row, query], rows[row]
-        rest = np.maximum(listed[row], middle)  # the stretches that are still missing
-        for at in range(stretches - 1, -1, -1):
-            part = slice(self.edges[at], self.edges[at + 1])
-            more = np.flatnonzero(rest > at)
-            score[more] += np.einsum("kd,kd->k", self.values[row[more], part], queries[query[more], part])
+        at = stretches = len(self.edges) - 1
+        while at and alive.sum() > FEW * alive.size:
+            at -= 1
+            part, end = slice(self.edges[at], self.edges[at + 1]), int(np.searchsorted(listed, at, "right"))
+            partial[:end] += self.rough[rows[:end], part] @ rough[:, part].T
+            rest = np.multiply.outer(self.norms[at, rows[:end]], norms[at])
+            np.greater_equal(partial[:end] + rest, least_sum, out=alive[:end])
+        place, query = np.nonzero(alive)
+        score, row, rest = partial[place, query], rows[place], np.maximum(listed[place], at)
+        for at in range(stretches - 1, -1, -1):  # ``rest`` counts the stretches that are still missing
+            part, more = slice(self.edges[at], self.edges[at + 1]), np.flatnonzero(rest > at)
+            score[more] += np.einsum("kd,kd->k", self.rough[row[more], part], rough[query[more], part])
             rest[more] = at
             alive = score + self.norms[rest, row] * norms[rest, query] >= least_sum
             row, query, score, rest = row[alive], query[alive], score[alive], rest[alive]
+        score = np.einsum("kd,kd->k", self.values[row], queries[query])
         alive = score >= least
         return query[alive], row[alive], score[alive]
 
