@@ -18,8 +18,8 @@ import numpy as np
 LINKS = 12
 #: Each layer holds one of so many nodes of the layer below; the top layer at most ``TOP``.
 THINNER, TOP = 16, 256
-#: Vectors inserted or sought side by side, and width of the beam while building.
-TOGETHER, BUILD_WIDTH = 512, 32
+#: Vectors inserted or sought side by side, nodes of a beam left at once, and its width while building.
+TOGETHER, STEPS, BUILD_WIDTH = 512, 4, 32
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -141,29 +141,33 @@ class VectorGraph:
         return ids, sims
 
     def _walk(self, layer: int, queries: np.ndarray, ids: np.ndarray, sims: np.ndarray, width: int):
-        """From the given nodes, follow links of the best node not yet left, until all of the beam are."""
+        """From the given nodes, follow links of the best nodes not yet left, until all of the beam are."""
         links, rows = self.links[layer], np.arange(len(queries))
         seen = np.zeros((len(queries), self.sizes[layer] + 1), bool)  # the last column stands for -1
         seen[rows[:, None], ids] = True
-        more = max(0, width - ids.shape[1])
-        ids = np.pad(ids, ((0, 0), (0, more)), constant_values=-1)
-        sims = np.pad(sims, ((0, 0), (0, more)), constant_values=-np.inf)
+        more = ((0, 0), (0, max(STEPS, width) - ids.shape[1]))
+        ids = np.pad(ids, more, constant_values=-1)
+        sims = np.pad(sims, more, constant_values=-np.inf)
         ahead = sims.copy()
         while True:
-            best = ahead[rows].argmax(axis=1)
-            going = ahead[rows, best] > -np.inf
-            rows, best = rows[going], best[going]
+            best = np.argpartition(-ahead[rows], STEPS - 1, axis=1)[:, :STEPS]
+            open_ = np.take_along_axis(ahead[rows], best, 1) > -np.inf
+            going = open_.any(axis=1)
+            rows, best, open_ = rows[going], best[going], open_[going]
             if not len(rows):
-                return ids, sims
-            ahead[rows, best] = -np.inf
-            next_ = links[ids[rows, best]]
-            row, slot = np.nonzero((next_ >= 0) & ~seen[rows[:, None], next_])
-            node = next_[row, slot]
-            seen[rows[row], node] = True
+                return ids[:, :width], sims[:, :width]
+            ahead[rows[:, None], best] = -np.inf
+            next_ = np.where(open_[:, :, None], links[ids[rows[:, None], best]], -1)
+            for step in range(STEPS):  # a node that several links lead to counts once
+                nodes = next_[:, step]
+                nodes[seen[rows[:, None], nodes]] = -1
+                seen[rows[:, None], nodes] = True
+            next_ = next_.reshape(len(rows), -1)
+            row, slot = np.nonzero(next_ >= 0)
             found = np.full(next_.shape, -np.inf, np.float32)
-            found[row, slot] = np.einsum("kd,kd->k", queries[rows[row]], self.vectors[node])
+            found[row, slot] = np.einsum("kd,kd->k", queries[rows[row]], self.vectors[next_[row, slot]])
             all_sims = np.hstack([sims[rows], found])
-            best = np.argpartition(-all_sims, width - 1, axis=1)[:, :width]
+            best = np.argpartition(-all_sims, ids.shape[1] - 1, axis=1)[:, :ids.shape[1]]
             sims[rows] = np.take_along_axis(all_sims, best, 1)
             ids[rows] = np.take_along_axis(np.hstack([ids[rows], next_]), best, 1)
             ahead[rows] = np.take_along_axis(np.hstack([ahead[rows], found]), best, 1)
