@@ -41,11 +41,13 @@ OUTCOMES = ["not_json", "missing_transaction_id", "bad_timestamp", "bad_amount",
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else.
 
-    Read as the only element of an array, a second value or trailing text is an error.
+    It is read as the first of two elements of an array, with its own hash as the second.  A
+    second value, trailing text or a bracket that closes the array early moves the hash away.
     """
-    inside = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+    mark = F.xxhash64(text).cast("string")
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>",
                          {"allowSingleQuotes": "false"})
-    return F.coalesce(text.rlike(r"\}\s*$") & (F.size(inside) == 1) & F.get(inside, F.lit(0)).isNotNull(),
+    return F.coalesce(text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(inside) == 2) & (F.get(inside, F.lit(1)) == mark),
                       F.lit(False))
 
 

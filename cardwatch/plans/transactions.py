@@ -47,7 +47,7 @@ def parse_payload_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = tables.payment_messages(spark, data_dir)
     text = cleaning.utf8_text(F.col("value"))
     known = F.array(*[F.lit(f) for f in cleaning.PAYLOAD_FIELDS])
-    parsed = messages.select(
+    parsed = messages.where(cleaning.is_json_object(text)).select(
         "partition", "offset",
         F.from_json(text, cleaning.PAYLOAD_SCHEMA).alias("p"),
         F.from_json(text, "map<string,string>").alias("all_keys"))

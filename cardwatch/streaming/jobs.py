@@ -124,11 +124,15 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Schemas are given: an increment without such rows leaves no file to take them from.
+        fields = batch.select(*columns, F.col(event_col).alias("_event")).schema
+        seen_fields = batch.select(key, F.col(event_col).alias("_event")).schema.add(
+            "batch_id", "long").add("_date", "date")
         w = Window.partitionBy(key).orderBy(*order)
         firsts = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                   .drop("_r"))
         if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
+            seen = spark.read.schema(seen_fields).parquet(seen_path).where(F.col("batch_id") < batch_id)
             if retention_seconds is not None:
                 latest = seen.agg(F.max("_event")).first()[0]
                 if latest is not None:
@@ -139,7 +143,7 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
         firsts = firsts.select(*columns, F.col(event_col).alias("_event"))
         done = os.path.join(output, f"batch_id={batch_id}")
         firsts.write.mode("overwrite").parquet(done)
-        written = spark.read.parquet(done)
+        written = spark.read.schema(fields).parquet(done)
         (written.select(key, "_event", F.to_date("_event").alias("_date"))
          .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").partitionBy("_date")
@@ -151,7 +155,7 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
     spark = stream.sparkSession
     if not path_exists(spark, output):
         return spark.createDataFrame([], stream.select(*columns).schema)
-    return spark.read.parquet(output).select(*columns)
+    return spark.read.schema(stream.select(*columns).schema).parquet(output)
 
 
 ALERT_COLUMNS = ["transaction_id", "model_version", "fraud_probability", "threshold_used",
