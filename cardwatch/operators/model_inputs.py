@@ -69,9 +69,9 @@ def _filled(name: str, data_type: T.DataType):
 
 
 def model_inputs(df: DataFrame, names: list[str] | None = None,
-                 key: str = "transaction_id") -> DataFrame:
-    """Key plus the model inputs in order, null/NaN as 0, typed for the model."""
+                 key: str = "transaction_id", carry: list[str] | None = None) -> DataFrame:
+    """Key, the columns of ``carry`` and the model inputs in order, null/NaN as 0, typed for the model."""
     names = names or MODEL_INPUTS
     check_model_inputs(df, names)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(F.col(key), *[_filled(n, INPUT_TYPES.get(n, types[n])) for n in names])
+    return df.select(F.col(key), *(carry or []), *[_filled(n, INPUT_TYPES.get(n, types[n])) for n in names])

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +100,7 @@ def split_by_time(rows: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> tupl
     """Fitted rows (earlier) and hold-out rows (the latest share by time, then id)."""
     numbered = global_row_number(rows, [F.col("timestamp").asc(), F.col("transaction_id").asc()],
                                  "_pos")
-    n = rows.count()
+    n = numbered.count()
     cut = n - int(round(n * holdout_share))
     return (numbered.where(F.col("_pos") <= cut).drop("_pos"),
             numbered.where(F.col("_pos") > cut).drop("_pos"))
@@ -108,10 +108,8 @@ def split_by_time(rows: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> tupl
 
 def matrix(rows: DataFrame, features: list[str] = MODEL_INPUTS) -> DataFrame:
     """transaction_id, label and the assembled feature vector (inputs filled and typed)."""
-    inputs = model_inputs(rows, features)
-    labelled = inputs.join(rows.select("transaction_id", LABEL), "transaction_id")
     assembler = VectorAssembler(inputCols=features, outputCol=FEATURES)
-    return assembler.transform(labelled).select("transaction_id", LABEL, FEATURES)
+    return assembler.transform(model_inputs(rows, features, carry=[LABEL])).select("transaction_id", LABEL, FEATURES)
 
 
 def with_class_weights(df: DataFrame, kind: str) -> DataFrame:
@@ -205,6 +203,7 @@ def bundle_version(key: str) -> str:
 
 
 def save_bundle(bundle: Bundle, models: dict) -> None:
+    """Save the models that are not under the bundle's path yet, then its description."""
     for kind, model in models.items():
         model.write().overwrite().save(bundle.model_path(kind))
     meta = asdict(bundle)
@@ -227,6 +226,11 @@ def publish_bundle(spark: SparkSession, published: str, bundle: Bundle) -> None:
         .write.mode("append").parquet(published)
 
 
+def is_published(spark: SparkSession, published: str, version: str) -> bool:
+    return path_exists(spark, published) and not spark.read.parquet(published).where(
+        F.col("version") == version).isEmpty()
+
+
 def published_bundle(spark: SparkSession, published: str, version: str | None = None) -> Bundle:
     """The published bundle of that version, by default the newest."""
     found = None
@@ -250,13 +254,31 @@ def score(rows: DataFrame, bundle: Bundle, kind: str | None = None,
     return probability(model, assembled).select("transaction_id", "fraud_probability")
 
 
+def score_with_replacements(rows: DataFrame, bundle: Bundle, model, typical: dict[str, float]) -> DataFrame:
+    """Flagged rows with their probability, and that with one input at a time at its typical value.
+
+    One row per flagged row and input: transaction_id, feature, fraud_probability, value,
+    typical_value and probability_if_typical.  Only flagged rows are copied, once per input, and
+    all copies are scored in one pass.
+    """
+    names = bundle.features
+    inputs = VectorAssembler(inputCols=names, outputCol=FEATURES).transform(model_inputs(rows, names))
+    flagged = probability(model, inputs).where(F.col("fraud_probability") >= bundle.threshold).select(
+        "transaction_id", "fraud_probability", vector_to_array(FEATURES).alias("_values"))
+    typical_values = F.array(*[F.lit(float(typical[n])) for n in names])
+    one = flagged.select("*", F.posexplode(F.array(*map(F.lit, names))).alias("_at", "feature"))
+    replaced = F.transform("_values", lambda x, i: F.when(i == F.col("_at"), F.get(typical_values, i)).otherwise(x))
+    one = one.select("transaction_id", "feature", F.col("fraud_probability").alias("_whole"),
+                     F.get("_values", "_at").alias("value"), F.get(typical_values, F.col("_at")).alias("typical_value"),
+                     array_to_vector(replaced).alias(FEATURES))
+    return probability(model, one).select(
+        "transaction_id", "feature", F.col("_whole").alias("fraud_probability"), "value", "typical_value",
+        F.col("fraud_probability").alias("probability_if_typical"))
+
+
 def score_stream_rows(rows: DataFrame, bundle: Bundle, model, carry: list[str]) -> DataFrame:
     """Probability, decision and threshold for feature rows (batch or streaming)."""
-    from cardwatch.operators.model_inputs import _filled, INPUT_TYPES, check_model_inputs
-    check_model_inputs(rows, bundle.features)
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    inputs = rows.select("transaction_id", *carry,
-                         *[_filled(n, INPUT_TYPES.get(n, types[n])) for n in bundle.features])
+    inputs = model_inputs(rows, bundle.features, carry=carry)
     assembled = VectorAssembler(inputCols=bundle.features, outputCol=FEATURES).transform(inputs)
     t = F.lit(float(bundle.threshold))
     return probability(model, assembled).select(

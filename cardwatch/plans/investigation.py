@@ -17,6 +17,7 @@ from cardwatch.functions.columns import (cents, haversine_km, money_sum, ratio,
                                          utc_hour_start)
 from cardwatch.operators import triage
 from cardwatch.operators.ranking import global_row_number
+from cardwatch.operators.running import with_earlier
 from cardwatch.operators.features import SERVING_COLUMNS, customer_attributes
 from cardwatch.operators.scores import current_score
 from cardwatch.plans.transactions import build_serving_features, clean_transactions
@@ -334,3 +335,27 @@ def new_device_transactions(spark: SparkSession, data_dir: str,
         F.col("dev_timestamp").alias("last_device_use"), "amount", "fraud_probability",
         F.coalesce(F.col("is_fraud_predicted"), F.lit(0)).alias("is_fraud_predicted"),
         "triage_status")
+
+
+CASE_GAP_HOURS = 24
+
+
+def fraud_cases(spark: SparkSession, data_dir: str, gap_hours: float = CASE_GAP_HOURS) -> DataFrame:
+    """Each customer's flagged transactions grouped into cases, so that a burst is worked as one.
+
+    A transaction belongs to the case of the customer's flagged transaction before it unless
+    more than ``gap_hours`` lie between them.
+    """
+    flagged = scored_transactions(spark, data_dir).where(_flagged()).select(
+        "transaction_id", "customer_id", "timestamp", "amount", "transaction_city", "fraud_probability")
+    rows = _with_status(flagged, spark, data_dir).drop("last_update")
+    keys, order = ["customer_id"], ["timestamp", "transaction_id"]
+    rows = with_earlier(rows, keys, order, maxima={"_previous": F.col("timestamp")})
+    gap = F.unix_micros("timestamp") - F.unix_micros("_previous")
+    begins = F.when(F.col("_previous").isNull() | (gap > int(gap_hours * 3_600_000_000)), F.col("timestamp"))
+    rows = with_earlier(rows.withColumn("_begins", begins), keys, order, maxima={"_began": F.col("_begins")})
+    return rows.groupBy("customer_id", F.coalesce("_begins", "_began").alias("case_start")).agg(
+        F.max("timestamp").alias("case_end"), F.count(F.lit(1)).alias("flagged"),
+        money_sum(F.col("amount")).alias("flagged_amount"), F.max("fraud_probability").alias("max_probability"),
+        F.count_distinct("transaction_city").alias("cities"),
+        F.count_if(F.col("triage_status") != "resolved").alias("unresolved"))

@@ -11,18 +11,21 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.columns import utc_day_number, weekday_monday_0
 from cardwatch.operators import features, metrics
 from cardwatch.operators import models as M
+from cardwatch.operators.distributions import distances, input_values, medians
 from cardwatch.operators.features import MODEL_INPUTS
 from cardwatch.operators.model_inputs import model_inputs
 from cardwatch.operators.ranking import global_row_number
+from cardwatch.operators.scores import latest_scores
 from cardwatch.plans.transactions import build_serving_features
 from cardwatch.session import fresh_path, path_exists, shared_folder, use_utc
 from cardwatch.sources import tables
@@ -30,14 +33,31 @@ from cardwatch.sources import tables
 
 @dataclass
 class Training:
-    """Outputs of one training run, all stored under ``path``."""
+    """One training run: its rows under ``path``, and the models fitted on them so far."""
     path: str
-    bundle: M.Bundle
-    fitted_path: str
-    holdout_path: str
-    report_path: str
-    run_log: str
     run_id: str
+    run_log: str
+    forest: M.ForestParams
+    boosted: M.BoostedParams
+    profile: str
+    fitted_kinds: set = field(default_factory=set)
+    bundle: M.Bundle | None = None
+
+    @property
+    def fitted_path(self) -> str:
+        return os.path.join(self.path, "fitted_rows")
+
+    @property
+    def holdout_path(self) -> str:
+        return os.path.join(self.path, "holdout_rows")
+
+    @property
+    def report_path(self) -> str:
+        return os.path.join(self.path, "threshold_report")
+
+    @property
+    def bundle_path(self) -> str:
+        return os.path.join(self.path, "bundle")
 
     def holdout_scores_path(self, kind: str) -> str:
         return os.path.join(self.path, "holdout_scores", kind)
@@ -45,13 +65,15 @@ class Training:
 
 #: Table of all published bundles, under the shared folder.
 PUBLISHED = "published_bundles"
+#: What the models are called in the run log.
+LOG_PREFIX = {"forest": "rf", "boosted": "xgb"}
 
 _RUNS: dict[str, Training] = {}
 
 
-def _run_key(data_dir: str, profile: str, forest: M.ForestParams,
-             boosted: M.BoostedParams) -> str:
-    return json.dumps([data_dir.rstrip("/"), profile, asdict(forest), asdict(boosted)])
+def _fingerprint(df: DataFrame) -> list:
+    """Changes with the rows of a table, not with their order."""
+    return list(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first())
 
 
 def _read_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -64,36 +86,56 @@ def _write_split_rows(spark: SparkSession, data_dir: str, profile: str, fitted_p
     """Write the labelled feature rows, split by time into fitted and hold-out rows."""
     rows = features.training_features(tables.labelled_payments(spark, data_dir),
                                       tables.cardholders(spark, data_dir), profile=profile)
-    fitted_rows, holdout_rows = M.split_by_time(rows)
-    keep = ["transaction_id", "timestamp", M.LABEL] + MODEL_INPUTS
-    fitted_rows.select(*keep).write.parquet(fitted_path)
-    holdout_rows.select(*keep).write.parquet(holdout_path)
+    fitted_rows, holdout_rows = M.split_by_time(
+        rows.select("transaction_id", "timestamp", M.LABEL, *MODEL_INPUTS))
+    fitted_rows.write.parquet(fitted_path)
+    holdout_rows.write.parquet(holdout_path)
 
 
-def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
-          boosted: M.BoostedParams = M.BoostedParams(), profile: str = "trailing") -> Training:
-    """Train both models once per inputs and settings; publish bundle, report and run log."""
+def training_run(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+                 boosted: M.BoostedParams = M.BoostedParams(), profile: str = "trailing") -> Training:
+    """The session's run over the current labels with these settings; nothing is fitted yet."""
     use_utc(spark)
-    key = _run_key(data_dir, profile, forest, boosted)
+    labels, holders = tables.labelled_payments(spark, data_dir), tables.cardholders(spark, data_dir)
+    key = json.dumps([data_dir.rstrip("/"), profile, asdict(forest), asdict(boosted),
+                      _fingerprint(labels), _fingerprint(holders)])
     known = _RUNS.get(key)
-    if known is not None and path_exists(spark, os.path.join(known.bundle.path, "bundle.json")):
+    if known is not None and path_exists(spark, known.fitted_path):
         return known
     root = fresh_path(spark, "training")
-    run = Training(path=root, bundle=None, fitted_path=os.path.join(root, "fitted_rows"),
-                   holdout_path=os.path.join(root, "holdout_rows"),
-                   report_path=os.path.join(root, "threshold_report"),
-                   run_log=os.path.join(shared_folder(spark), "run_log"),
-                   run_id=M.bundle_version(key + root))
-
+    run = Training(root, M.bundle_version(key + root), os.path.join(shared_folder(spark), "run_log"),
+                   forest, boosted, profile)
     _write_split_rows(spark, data_dir, profile, run.fitted_path, run.holdout_path)
+    _RUNS[key] = run
+    return run
+
+
+def fit_once(spark: SparkSession, run: Training, *kinds: str) -> None:
+    """Fit those models of a run that are not fitted yet, and score its hold-out rows."""
+    missing = [kind for kind in kinds if kind not in run.fitted_kinds]
+    if not missing:
+        return
     fitted = _read_matrix(spark, run.fitted_path).persist(StorageLevel.MEMORY_AND_DISK)
     holdout = _read_matrix(spark, run.holdout_path)
-    models = {kind: M.fit(fitted, kind, forest, boosted) for kind in M.MODEL_KINDS}
+    for kind in missing:
+        model = M.fit(fitted, kind, run.forest, run.boosted)
+        model.write().overwrite().save(os.path.join(run.bundle_path, kind))
+        M.probability(model, holdout).select("transaction_id", M.LABEL, "fraud_probability") \
+            .write.mode("overwrite").parquet(run.holdout_scores_path(kind))
+        params = asdict(run.forest if kind == "forest" else run.boosted)
+        M.append_run_log(spark, run.run_log, run.run_id, kind,
+                         {f"{LOG_PREFIX[kind]}_{k}": v for k, v in params.items()}, "param")
+        run.fitted_kinds.add(kind)
     fitted.unpersist()
 
-    for kind, model in models.items():
-        M.probability(model, holdout).select("transaction_id", M.LABEL, "fraud_probability") \
-            .write.parquet(run.holdout_scores_path(kind))
+
+def fitted_run(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+               boosted: M.BoostedParams = M.BoostedParams(), profile: str = "trailing") -> Training:
+    """Both models of a run with their threshold report and bundle, which is not published yet."""
+    run = training_run(spark, data_dir, forest, boosted, profile)
+    if run.bundle is not None:
+        return run
+    fit_once(spark, run, *M.MODEL_KINDS)
     scores = _union_scores(spark, run)
     sweep = metrics.threshold_sweep(scores, ["model"])
     chosen = metrics.select_threshold(sweep, ["model"])
@@ -101,29 +143,36 @@ def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestP
     report = (sweep.join(auc, "model", "left")
               .join(chosen.select("model", F.col("threshold").alias("_chosen")), "model", "left")
               .withColumn("selected", F.col("threshold") == F.col("_chosen")).drop("_chosen"))
-    report.write.parquet(run.report_path)
+    report.write.mode("overwrite").parquet(run.report_path)
 
     summary = {r["model"]: r for r in spark.read.parquet(run.report_path)
                .where(F.col("selected")).collect()}
     best = max(M.MODEL_KINDS, key=lambda k: (summary[k]["roc_auc"] or 0.0,
                                              summary[k]["f1_score"], k == "forest"))
-    run.bundle = M.Bundle(path=os.path.join(root, "bundle"), version=run.run_id, profile=profile,
-                          features=list(MODEL_INPUTS), selected_model=best,
-                          threshold=float(summary[best]["threshold"]),
-                          thresholds={k: float(summary[k]["threshold"]) for k in summary})
-    M.save_bundle(run.bundle, models)
-    M.publish_bundle(spark, os.path.join(shared_folder(spark), PUBLISHED), run.bundle)
-    M.append_run_log(spark, run.run_log, run.run_id, "forest",
-                     {f"rf_{k}": v for k, v in asdict(forest).items()}, "param")
-    M.append_run_log(spark, run.run_log, run.run_id, "boosted",
-                     {f"xgb_{k}": v for k, v in asdict(boosted).items()}, "param")
+    bundle = M.Bundle(path=run.bundle_path, version=run.run_id, profile=profile,
+                      features=list(MODEL_INPUTS), selected_model=best,
+                      threshold=float(summary[best]["threshold"]),
+                      thresholds={k: float(summary[k]["threshold"]) for k in summary})
+    M.save_bundle(bundle, {})
     for kind in M.MODEL_KINDS:
-        prefix = "rf" if kind == "forest" else "xgb"
-        r = summary[kind]
+        prefix, r = LOG_PREFIX[kind], summary[kind]
         M.append_run_log(spark, run.run_log, run.run_id, kind, {
             f"{prefix}_holdout_roc_auc": r["roc_auc"], f"{prefix}_threshold": r["threshold"],
             f"{prefix}_holdout_f1": r["f1_score"]}, "metric")
-    _RUNS[key] = run
+    run.bundle = bundle
+    return run
+
+
+def published_path(spark: SparkSession) -> str:
+    return os.path.join(shared_folder(spark), PUBLISHED)
+
+
+def train(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+          boosted: M.BoostedParams = M.BoostedParams(), profile: str = "trailing") -> Training:
+    """Train both models once per inputs and settings; publish bundle, report and run log."""
+    run = fitted_run(spark, data_dir, forest, boosted, profile)
+    if not M.is_published(spark, published_path(spark), run.bundle.version):
+        M.publish_bundle(spark, published_path(spark), run.bundle)
     return run
 
 
@@ -146,14 +195,16 @@ def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out probabilities of the class-balanced random forest."""
-    run = train(spark, data_dir)
+    run = training_run(spark, data_dir)
+    fit_once(spark, run, "forest")
     return spark.read.parquet(run.holdout_scores_path("forest")).select(
         "transaction_id", "is_fraud", "fraud_probability")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out probabilities of the gradient-boosted trees."""
-    run = train(spark, data_dir)
+    run = training_run(spark, data_dir)
+    fit_once(spark, run, "boosted")
     return spark.read.parquet(run.holdout_scores_path("boosted")).select(
         "transaction_id", "is_fraud", "fraud_probability")
 
@@ -165,9 +216,10 @@ def _evaluate(scores: DataFrame, threshold_col) -> DataFrame:
     return cls.join(auc, "model", "left")
 
 
-def evaluate_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_in_sample(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+                       boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Each model scored on its own fitted rows at 0.5; metrics appended to the run log."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, forest, boosted)
     fitted = _read_matrix(spark, run.fitted_path)
     parts = [M.probability(M.load_model(k, run.bundle.model_path(k)), fitted)
              .select("transaction_id", "is_fraud", "fraud_probability", F.lit(k).alias("model"))
@@ -177,16 +229,17 @@ def evaluate_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "rows", "accuracy", "precision", "recall", "f1_score", "roc_auc").write.parquet(path)
     result = spark.read.parquet(path)
     for r in result.collect():
-        prefix = "rf_train" if r["model"] == "forest" else "xgb_train"
+        prefix = LOG_PREFIX[r["model"]] + "_train"
         M.append_run_log(spark, run.run_log, run.run_id, r["model"], {
             f"{prefix}_{m}": r[m] for m in ["accuracy", "precision", "recall", "f1_score",
                                             "roc_auc"]}, "metric")
     return result
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+                     boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
     """Each model on the hold-out rows at its selected threshold, with ROC and PR areas."""
-    run = train(spark, data_dir)
+    run = train(spark, data_dir, forest, boosted)
     scores = _union_scores(spark, run)
     chosen = spark.createDataFrame([(k, t) for k, t in run.bundle.thresholds.items()],
                                    "model string, threshold double")
@@ -223,15 +276,97 @@ def score_with_published_bundle(spark: SparkSession, data_dir: str,
     ``bundle_version`` names the bundle; by default it is the newest.  Nothing is trained
     unless no bundle was ever published.  An unknown version is a ``ValueError``.
     """
-    use_utc(spark)
-    published = os.path.join(shared_folder(spark), PUBLISHED)
-    if bundle_version is None and not path_exists(spark, published):
-        train(spark, data_dir)
-    bundle = M.published_bundle(spark, published, bundle_version)
+    bundle = published_bundle(spark, data_dir, bundle_version)
     return _written_predictions(spark, data_dir, bundle).withColumn(
         "bundle_version", F.lit(bundle.version))
 
 
+def published_bundle(spark: SparkSession, data_dir: str, version: str | None = None) -> M.Bundle:
+    """The published bundle of that version, by default the newest; one is trained if none ever was."""
+    use_utc(spark)
+    if version is None and not path_exists(spark, published_path(spark)):
+        train(spark, data_dir)
+    return M.published_bundle(spark, published_path(spark), version)
+
+
+def explain_alerts(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+                   boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
+    """How much each input drove the fraud probability of each transaction that the model flags.
+
+    An input's contribution is what the probability loses when that input alone takes its
+    typical value, the median of the rows the model was fitted on.
+    """
+    run = train(spark, data_dir, forest, boosted)
+    bundle = run.bundle
+    fitted = input_values(model_inputs(spark.read.parquet(run.fitted_path), bundle.features), bundle.features)
+    typical = {r["feature"]: r["typical_value"] for r in medians(fitted).collect()}  # one row per input
+    model = M.load_model(bundle.selected_model, bundle.model_path(bundle.selected_model))
+    scored = M.score_with_replacements(build_serving_features(spark, data_dir), bundle, model, typical).withColumn(
+        "contribution", F.col("fraud_probability") - F.col("probability_if_typical"))
+    rank = Window.partitionBy("transaction_id").orderBy(F.desc("contribution"))
+    return scored.withColumn("reason_rank", F.rank().over(rank))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and model input, how far live payments have moved from the rows the models learn from."""
+    run = training_run(spark, data_dir)
+    live = model_inputs(build_serving_features(spark, data_dir), carry=["timestamp"]).withColumn(
+        "week_start", F.date_from_unix_date(utc_day_number(F.unix_seconds("timestamp"))
+                                            - weekday_monday_0(F.unix_seconds("timestamp"))))
+    base = model_inputs(spark.read.parquet(run.fitted_path))
+    return distances(input_values(live, MODEL_INPUTS, "week_start"), input_values(base, MODEL_INPUTS), "week_start")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, forest: M.ForestParams = M.ForestParams(),
+                        boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
+    """Fit both models on the current labels and publish the better one if it beats all deployed versions.
+
+    All models are compared on the same rows: hold-out transactions that every deployed version
+    has scored.  Without a better candidate the published bundle stays as it is.
+    """
+    run = fitted_run(spark, data_dir, forest, boosted)
+    candidates = _union_scores(spark, run).withColumn("kind", F.lit("candidate"))
+    holdout = spark.read.parquet(run.holdout_path).select("transaction_id", M.LABEL)
+    deployed = latest_scores(tables.model_scores(spark, data_dir)).join(holdout, "transaction_id").select(
+        "transaction_id", M.LABEL, "fraud_probability", F.col("model_version").alias("model"),
+        F.lit("deployed").alias("kind")).checkpoint()
+    versions = [r[0] for r in deployed.select("model").distinct().collect()]
+    scores = candidates.unionByName(deployed)
+    if versions:
+        compared = deployed.groupBy("transaction_id").count().where(F.col("count") == len(versions))
+        scores = scores.join(compared.select("transaction_id"), "transaction_id", "left_semi")
+    group = ["kind", "model"]
+    scores = scores.checkpoint()
+    counts = scores.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(M.LABEL) == 1).alias("positives"))
+    areas = (counts.join(metrics.roc_auc(scores, group).drop("positives", "negatives"), group, "left")
+             .join(metrics.pr_auc(scores, group), group, "left"))
+    found = {(r["kind"], r["model"]): r for r in areas.collect()}  # one row per model
+
+    def area(kind: str, model: str) -> float | None:
+        row = found.get((kind, model))
+        return row and row["pr_auc"]
+
+    best = max(M.MODEL_KINDS, key=lambda k: (area("candidate", k) or 0.0, k == "forest"))
+    better = area("candidate", best) is not None and all(
+        area("candidate", best) > (area("deployed", v) or 0.0) for v in versions)
+    for kind in M.MODEL_KINDS:
+        row = found.get(("candidate", kind))
+        M.append_run_log(spark, run.run_log, run.run_id, kind, {
+            f"{LOG_PREFIX[kind]}_compared_{m}": row and row[m] for m in ("rows", "roc_auc", "pr_auc")}, "metric")
+    if better:
+        path = fresh_path(spark, "promoted")
+        bundle = replace(run.bundle, path=path, version=M.bundle_version(path), selected_model=best,
+                         threshold=run.bundle.thresholds[best])
+        M.save_bundle(bundle, {k: M.load_model(k, run.bundle.model_path(k)) for k in M.MODEL_KINDS})
+        M.publish_bundle(spark, published_path(spark), bundle)
+    rows = [(kind, model, *((r["rows"], r["positives"], r["roc_auc"], r["pr_auc"]) if r else (0, 0, None, None)),
+             better and (kind, model) == ("candidate", best))
+            for kind, model in [*(("candidate", k) for k in M.MODEL_KINDS), *(("deployed", v) for v in sorted(versions))]
+            for r in [found.get((kind, model))]]
+    return spark.createDataFrame(rows, "kind string, model string, rows long, positives long, roc_auc double, "
+                                       "pr_auc double, promoted boolean")
+
+
 def ensemble_score(spark: SparkSession, data_dir: str, w_forest: float = 0.5,
                    w_boosted: float = 0.5, forest: M.ForestParams = M.ForestParams(),
                    boosted: M.BoostedParams = M.BoostedParams()) -> DataFrame:
