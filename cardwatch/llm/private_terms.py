@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import ids_side, read_corpus, saved
+from cardwatch.llm.common import read_corpus, saved
 
 #: Kinds in the order of their spans.  Possessive repeats and look-behinds keep the search
 #: linear on long runs of digits or letters; they match what the plain patterns would.
@@ -34,6 +34,8 @@ KINDS = {
 #: Share of an entity's information that a word may give, and how many documents at the
 #: entity's base rate are added to those with the word.
 DISCLOSURE, PRIOR = 0.8, 1
+#: Words in more than this share of all documents are common.
+COMMON = 0.001
 
 #: Text without these cannot hold the kind.
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
@@ -110,10 +112,17 @@ def _words(text: Column) -> Column:
                        lambda word: F.xxhash64(word))
 
 
-def revealing_terms(marked: DataFrame) -> DataFrame:
+def word_uses(docs: DataFrame) -> DataFrame:
+    """In how many documents of ``docs`` (text) each word occurs: term, term_n."""
+    return docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("term_n"))
+
+
+def revealing_terms(marked: DataFrame, uses: DataFrame) -> DataFrame:
     """Pairs (entity, term) whose disclosure reaches the threshold, with that disclosure.
 
     ``marked`` (text, found) are all documents; each counts once for every word and entity in it.
+    ``uses`` are their ``word_uses``.
     """
     total = F.lit(float(max(2, marked.count())))
     holders = saved(marked.where("size(found) > 0").select(
@@ -124,10 +133,8 @@ def revealing_terms(marked: DataFrame) -> DataFrame:
         "base", F.least(F.col("entity_n") / total, F.lit(0.9999))))
     # A word in more documents than this misses the threshold even if all of the entity's have it.
     known = known.withColumn("most", (F.col("entity_n") + PRIOR) / F.pow("base", F.lit(1 - DISCLOSURE)))
-    entities = entities.join(ids_side(known), "entity")
+    entities = entities.join(known, "entity")
     limits = entities.groupBy("holder").agg(F.max("most").alias("limit"))
-    uses = marked.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("term_n"))
     terms = (holders.join(limits, "holder").select("holder", "limit", F.explode("terms").alias("term"))
              .join(uses, "term").where("term_n <= limit").select("holder", "term", "term_n"))
     pairs = (terms.join(entities, "holder").where("term_n <= most")
@@ -147,9 +154,14 @@ def find_private(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.xxhash64("doc_id", "text").alias("key"))
     marked = docs.withColumn("found", personal_data(F.col("text")))
-    revealing = saved(revealing_terms(marked).select("term").distinct())
+    uses = saved(word_uses(docs))
+    revealing = saved(revealing_terms(marked, uses).select("term").distinct())
+    # Most words of a text are common ones that reveal nothing; only the others are dealt by word.
+    # Words in this share of all documents are few: no more than a text's distinct words over it.
+    common = uses.where(F.col("term_n") > COMMON * docs.count()).join(revealing, "term", "left_anti").select("term")
     holders = saved(docs.select("key", F.explode(_words(F.col("text"))).alias("term"))
-                    .join(ids_side(revealing), "term").groupBy("key").agg(F.collect_set("term").alias("own")))
+                    .join(F.broadcast(common), "term", "left_anti").join(revealing, "term")
+                    .groupBy("key").agg(F.collect_set("term").alias("own")))
 
     def outside(word: Column) -> Column:
         return ~F.exists("found", lambda x: (x["start"] < word["end"]) & (word["start"] < x["end"]))
@@ -159,7 +171,7 @@ def find_private(docs: DataFrame) -> DataFrame:
             "own", F.xxhash64(F.lower(value)))), outside),
         lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return marked.join(ids_side(holders), "key", "left").select(
+    return marked.join(holders, "key", "left").select(
         "doc_id", "text", "found", F.when(F.col("own").isNotNull(), spans).otherwise(none).alias("terms"))
 
 
