@@ -2,9 +2,8 @@
 
 Counting metrics are one aggregation with conditional counts.  Rank metrics
 (ROC and PR areas) need running totals over scores in order; a single global
-window would run in one task, so scores are first reduced to distinct values,
-cut into value buckets, and running totals are a small per-bucket offset plus
-a running sum inside each (group, bucket) partition.
+window would run in one task, so scores are first reduced to distinct values
+and dealt by rank into pieces of about equal size.
 """
 
 from __future__ import annotations
@@ -13,15 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import ratio
+from cardwatch.operators.running import with_earlier
 
 # Candidate operating thresholds 0.20, 0.25, ..., 0.70 (the doubles nearest the decimals).
 THRESHOLDS = [0.20, 0.25, 0.30, 0.35, 0.40, 0.45, 0.50, 0.55, 0.60, 0.65, 0.70]
 MIN_RECALL = 0.80
 MIN_PRECISION = 0.60
 
-# Score buckets per unit of score for running totals (only affects parallelism).
-SCORE_BUCKETS = 4096
-
 
 def outcome_counts(df: DataFrame, group: list[str], label: str, predicted: Column) -> DataFrame:
     """true_positives, false_positives, false_negatives, true_negatives per group."""
@@ -64,24 +61,14 @@ def _score_levels(df: DataFrame, group: list[str], label: str, score: str) -> Da
         F.count_if(pos).alias("_pos"), F.count_if(~pos).alias("_neg"))
 
 
-def _running(levels: DataFrame, group: list[str], order: Column, measures: list[str],
-             buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """Inclusive running totals of ``measures`` over ``order`` (distinct per group).
+def _ranked(df: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
+    """Distinct scores per group with their counts, and those of all lower scores.
 
-    Adds ``_cum_<m>`` for each measure.  The per-bucket table holds at most
-    ``buckets`` rows per unit of the order value and group.
+    Adds ``_pos_below`` and ``_neg_below``.  Scores are dealt by rank, so many scores close
+    together spread over as many tasks as any others.
     """
-    d = levels.withColumn("_ord", order).withColumn(
-        "_bk", F.floor(F.col("_ord") * buckets).cast("long"))
-    per_bucket = d.groupBy(*group, "_bk").agg(*[F.sum(m).alias(f"_b_{m}") for m in measures])
-    before = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*group, "_bk", *[
-        F.coalesce(F.sum(f"_b_{m}").over(before), F.lit(0)).alias(f"_off_{m}") for m in measures])
-    within = Window.partitionBy(*group, "_bk").orderBy("_ord").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return d.join(offsets, [*group, "_bk"]).select(
-        *levels.columns, *[(F.col(f"_off_{m}") + F.sum(m).over(within)).alias(f"_cum_{m}")
-                           for m in measures])
+    return with_earlier(_score_levels(df, group, label, score), group, [score],
+                        sums={"_pos_below": F.col("_pos"), "_neg_below": F.col("_neg")})
 
 
 def roc_auc(df: DataFrame, group: list[str], label: str = "is_fraud",
@@ -90,12 +77,9 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "is_fraud",
 
     Also returns ``positives`` and ``negatives``; the area is null when either is 0.
     """
-    levels = _score_levels(df, group, label, score)
-    run = _running(levels, group, F.col(score), ["_neg"])
-    below = F.col("_cum__neg") - F.col("_neg")
-    per_group = run.groupBy(*group).agg(
+    per_group = _ranked(df, group, label, score).groupBy(*group).agg(
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
-        F.sum(F.col("_pos") * (below + F.col("_neg") * 0.5)).alias("_wins"))
+        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins"))
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return per_group.select(
         *group, F.col("positives").cast("long"), F.col("negatives").cast("long"),
@@ -110,11 +94,9 @@ def roc_auc_binned(df: DataFrame, group: list[str], label: str = "is_fraud",
     Bins are runs of neighbouring scores by rank, so an outlying score moves no other;
     equal scores share a bin and pairs inside a bin count one half.
     """
-    levels = _score_levels(df, group, label, score)
-    run = _running(levels, group, F.col(score), ["_pos", "_neg"])
-    total = levels.groupBy(*group).agg(F.sum(F.col("_pos") + F.col("_neg")).alias("_rows"))
-    below = F.col("_cum__pos") + F.col("_cum__neg") - F.col("_pos") - F.col("_neg")
-    b = F.floor(below * bins / F.col("_rows"))
+    run = _ranked(df, group, label, score)
+    total = run.groupBy(*group).agg(F.sum(F.col("_pos") + F.col("_neg")).alias("_rows"))
+    b = F.floor((F.col("_pos_below") + F.col("_neg_below")) * bins / F.col("_rows"))
     per_bin = run.join(F.broadcast(total), group).groupBy(*group, b.alias("_bin")).agg(
         F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -137,9 +119,10 @@ def pr_auc(df: DataFrame, group: list[str], label: str = "is_fraud",
     score first; the curve starts at recall 0 with the first point's precision.
     Null when the group has no positives.
     """
-    levels = _score_levels(df, group, label, score)
-    run = _running(levels, group, -F.col(score), ["_pos", "_neg"])
-    tp, fp = F.col("_cum__pos"), F.col("_cum__neg")
+    run = _ranked(df, group, label, score)
+    total = run.groupBy(*group).agg(F.sum("_pos").alias("_all_pos"), F.sum("_neg").alias("_all_neg"))
+    run = run.join(F.broadcast(total), group)  # one row per group
+    tp, fp = F.col("_all_pos") - F.col("_pos_below"), F.col("_all_neg") - F.col("_neg_below")
     prev_tp, prev_fp = tp - F.col("_pos"), fp - F.col("_neg")
     precision = tp / (tp + fp)
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(precision)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import models as M
 from cardwatch.operators.model_inputs import ModelInputError, model_inputs
 from cardwatch.plans import models as jobs
+from cardwatch.plans import streams
 from cardwatch.plans.transactions import build_serving_features
 
 SMALL_FOREST = M.ForestParams(num_trees=10, max_depth=4)
@@ -141,3 +142,108 @@ def test_feature_importance_ensemble_and_scoring(spark, run):
     assert all(r["is_fraud_predicted"] == int(r["fraud_probability"] >= r["threshold_used"])
                for r in preds)
     assert {r["threshold_used"] for r in preds} == {training.bundle.threshold}
+
+
+def test_explained_alerts_match_scoring_each_replacement(spark, run):
+    folder, training = run
+    found = jobs.explain_alerts(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()
+    flagged = {r["transaction_id"]: r["fraud_probability"] for r in
+               jobs.score_transactions(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect() if r["is_fraud_predicted"]}
+    assert {(r["transaction_id"], r["feature"]) for r in found} == {(t, f) for t in flagged for f in M.MODEL_INPUTS}
+    fitted = model_inputs(spark.read.parquet(training.fitted_path)).toPandas()
+    inputs = model_inputs(build_serving_features(spark, folder)).where(F.col("transaction_id").isin(list(flagged)[:200]))
+    for feature in ("amount", "hour", "risk_score"):
+        ordered = sorted(fitted[feature])
+        typical = ordered[-(-len(ordered) // 2) - 1]
+        replaced = inputs.withColumn(feature, F.lit(typical).cast(inputs.schema[feature].dataType))
+        expected = {r[0]: r[1] for r in M.score(replaced, training.bundle).collect()}
+        for r in found:
+            if r["feature"] == feature and r["transaction_id"] in expected:
+                assert r["typical_value"] == typical
+                assert r["probability_if_typical"] == pytest.approx(expected[r["transaction_id"]], abs=1e-12)
+    by_id = {}
+    for r in found:
+        assert r["fraud_probability"] == pytest.approx(flagged[r["transaction_id"]], abs=1e-12)
+        assert r["contribution"] == r["fraud_probability"] - r["probability_if_typical"]
+        assert r["value"] != r["typical_value"] or r["contribution"] == 0
+        by_id.setdefault(r["transaction_id"], []).append(r)
+    for mine in list(by_id.values())[:50]:
+        assert all(r["reason_rank"] == 1 + sum(o["contribution"] > r["contribution"] for o in mine) for r in mine)
+
+
+def test_streamed_scores_equal_those_of_the_batch_job(spark, run):
+    folder, training = run
+    expected = {r[0]: tuple(r) for r in jobs.score_transactions(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()}
+    for _ in range(2):  # a run without new payments changes nothing
+        found = streams.stream_score_transactions(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()
+        assert len(found) == len(expected)
+        assert all(tuple(r)[1:] == pytest.approx(expected[r[0]][1:]) for r in found)
+
+
+def plain_metrics(rows, threshold):
+    """Accuracy, precision, recall and ROC area of (label, probability) pairs, pair by pair."""
+    hits = sum(y for y, p in rows if p >= threshold)
+    flagged, positives = sum(p >= threshold for _, p in rows), sum(y for y, _ in rows)
+    wins = [(p > q) + (p == q) / 2 for y, p in rows if y for z, q in rows if not z]
+    return {"accuracy": sum((p >= threshold) == y for y, p in rows) / len(rows),
+            "precision": hits / flagged if flagged else 0.0, "recall": hits / positives, "roc_auc": sum(wins) / len(wins)}
+
+
+def test_evaluations_match_plain_metrics(spark, run):
+    folder, training = run
+    for job, path, thresholds in ((jobs.evaluate_in_sample, training.fitted_path, dict.fromkeys(M.MODEL_KINDS, 0.5)),
+                                  (jobs.evaluate_holdout, training.holdout_path, training.bundle.thresholds)):
+        found = {r["model"]: r for r in job(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()}
+        rows = spark.read.parquet(path)
+        labels = {r[0]: r[1] for r in rows.select("transaction_id", "is_fraud").collect()}
+        for kind in M.MODEL_KINDS:
+            scores = M.score(rows, training.bundle, kind).collect()
+            expected = plain_metrics([(labels[r[0]], r[1]) for r in scores], thresholds[kind])
+            assert found[kind]["rows"] == len(labels)
+            assert {k: found[kind][k] for k in expected} == pytest.approx(expected)
+    logged = {r[0] for r in spark.read.parquet(training.run_log).select("name").distinct().collect()}
+    assert {"rf_train_accuracy", "xgb_train_roc_auc", "rf_max_depth"} <= logged
+
+
+def test_one_model_is_fitted_without_the_other(spark, data_root):
+    training = jobs.training_run(spark, os.path.join(data_root, "sf0.001"), SMALL_FOREST, SMALL_BOOSTED)
+    jobs.fit_once(spark, training, "forest")
+    assert os.path.exists(training.holdout_scores_path("forest"))
+    assert not os.path.exists(training.holdout_scores_path("boosted"))
+
+
+def test_only_a_better_candidate_is_published(spark, data_root, tmp_path):
+    source, folder = os.path.join(data_root, "sf0.01"), str(tmp_path)
+    for name in ("labelled_payments", "cardholders"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def promoted(scores):
+        scores.write.mode("overwrite").parquet(os.path.join(folder, "model_scores.parquet"))
+        return {(r["kind"], r["model"]): r for r in
+                jobs.retrain_and_promote(spark, folder, SMALL_FOREST, SMALL_BOOSTED).collect()}
+
+    def published():
+        path = jobs.published_path(spark)
+        return spark.read.parquet(path).count() if os.path.exists(path) else 0
+
+    holdout = spark.read.parquet(jobs.training_run(spark, folder, SMALL_FOREST, SMALL_BOOSTED).holdout_path)
+
+    def scored(version, probability, rows=holdout):
+        return rows.select("transaction_id", F.lit(version).alias("model_version"), probability.cast("double").alias(
+            "fraud_probability"), F.lit(1).alias("is_fraud_predicted"), F.lit(0.5).alias("threshold_used"),
+            F.to_timestamp(F.lit("2026-10-01")).alias("scored_at"))
+
+    perfect, wrong = F.col("is_fraud"), 1 - F.col("is_fraud")
+    before = published()
+    found = promoted(scored("right", perfect).union(scored("wrong", wrong, holdout.where("amount > 20"))))
+    assert len(found) == 4 and not any(r["promoted"] for r in found.values()) and published() == before
+    assert {r["rows"] for r in found.values()} == {holdout.where("amount > 20").count()}
+    assert found["deployed", "right"]["pr_auc"] == 1.0
+    for scores in (scored("wrong", wrong), scored("none", perfect).limit(0)):
+        before = published()
+        found = promoted(scores)
+        best = max(("forest", "boosted"), key=lambda k: (found["candidate", k]["pr_auc"], k == "forest"))
+        assert [k for k, r in found.items() if r["promoted"]] == [("candidate", best)] and published() == before + 1
+        assert {r["rows"] for r in found.values()} == {holdout.count()}
+        newest = M.published_bundle(spark, jobs.published_path(spark))
+        assert newest.selected_model == best and M.score(holdout, newest).count() == holdout.count()
