@@ -113,7 +113,9 @@ def with_known_language(docs: DataFrame) -> DataFrame:
         return docs.where(_has_letter())
     found = languages(docs, model)
     unknown = saved(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct())
-    return docs.join(ids_side(unknown), docs["doc_id"].eqNullSafe(unknown["doc_id"]), "left_anti")
+    # Only letterless texts are unknown, so a text with letters stays even if it shares its id with one.
+    rejected = docs["doc_id"].eqNullSafe(unknown["doc_id"]) & ~F.coalesce(_has_letter(), F.lit(False))
+    return docs.join(ids_side(unknown), rejected, "left_anti")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

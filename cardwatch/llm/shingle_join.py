@@ -136,7 +136,7 @@ def _profiles(size: int, percent: int, frequent):
                 parity.append(parity_bitmap(tokens))
             longs = pa.list_(pa.int64())
             yield pa.record_batch({
-                "doc_id": batch.column(0), "node": pa.array(nodes, pa.int64()),
+                "doc_id": batch.column(0), "key": batch.column(2), "node": pa.array(nodes, pa.int64()),
                 "n": pa.array(sizes, pa.int64()), "matches": pa.array(wanted, pa.int64()),
                 "rare": pa.array(rare, pa.int64()),
                 "prefix": pa.array(prefixes, longs), "parity": pa.array(parity, longs)})
@@ -181,8 +181,8 @@ def _compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int,
     pairs = saved(pairs.join(side("a", "parity"), "a").join(side("b", "parity"), "b")
                   .where(_close_enough(percent)).select("a", "b"))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    firsts = saved(nodes.join(ends, "node", "left_semi").select("doc_id").distinct())
-    sets = (docs.join(ids_side(firsts), "doc_id", "left_semi").select("text")
+    firsts = saved(nodes.join(ends, "node", "left_semi").select("key").distinct())
+    sets = (docs.join(ids_side(firsts), "key", "left_semi").select("text")
             .mapInArrow(_full_sets(size), "node long, tokens array<long>"))
     sets = saved(sets.join(ends, "node", "left_semi"))
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
@@ -200,14 +200,19 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     nothing and form their own component.  Repeated rows are linked copies.  A null
     doc_id takes part but never names a component with other ids.
     """
-    docs = docs.select("doc_id", "text")
+    return _linked(docs, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``linked_groups`` with ``key``, a hash of id and text, and ``component``, null without text."""
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     frequent = docs.sparkSession.sparkContext.broadcast(
         frequent_shingles(docs.select("text"), size))
     profiles = saved(docs.mapInArrow(
         _profiles(size, percent, frequent),
-        "doc_id long, node long, n long, matches long, rare long, prefix array<long>, parity array<long>"))
+        "doc_id long, key long, node long, n long, matches long, rare long, prefix array<long>, parity array<long>"))
     nodes = saved(profiles.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
+        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n").alias("n"),
         F.first("matches").alias("matches"), F.first("rare").alias("rare"), F.first("parity").alias("parity")))
     # Names that sort by size: up to 2^23 shingles, then 40 bits of the node.
     sized = (F.shiftleft(F.least("n", F.lit((1 << 23) - 1)), 40)
@@ -263,20 +268,32 @@ def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     named = nodes.select("node", "doc_id").join(groups, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(names, "component").select("node", "component_id")
-    return (profiles.select("doc_id", "node", F.col("n").alias("n_shingles"))
+    named = named.join(names, "component").select("node", "component", "component_id")
+    return (profiles.select("doc_id", "key", "node", F.col("n").alias("n_shingles"))
             .join(named, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    "key", "component"))
 
 
 def first_of_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, whose doc_id names their group of linked documents.
+    """One row of each group of linked documents of ``docs``, all columns.
 
-    Of rows that repeat a doc_id within the group one stays.  Documents without text stay.
+    The one with the smallest doc_id stays; a null doc_id only if the group has no other.  Of
+    different texts with that id one stays, and of repeated rows one.  Documents without text stay.
     """
-    groups = linked_groups(docs, size, percent)
-    dropped = saved(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(ids_side(dropped), "doc_id", "left_anti").select(*docs.columns)
+    groups = saved(_linked(docs, size, percent).where("component is not null"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    winners = groups.groupBy("component").agg(F.min_by("key", first).alias("winner"))
+    rows = groups.groupBy("component", "key").agg(F.count(F.lit(1)).alias("copies")).join(winners, "component")
+    decided = saved(rows.select(F.col("key").alias("_row"), "copies", (F.col("key") == F.col("winner")).alias("stays")))
+    same = F.xxhash64("doc_id", "text") == F.col("_row")
+    left = docs.join(ids_side(decided.where("not stays").select("_row")), same, "left_anti")
+    repeated = decided.where("stays and copies > 1").select("_row")
+    if not repeated.isEmpty():
+        repeated = ids_side(repeated)
+        left = left.join(repeated, same, "left_anti").union(
+            left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return left.select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
