@@ -30,9 +30,12 @@ def current_score(scores: DataFrame) -> DataFrame:
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
 
 
-def scored_labelled(labelled: DataFrame, scores: DataFrame) -> DataFrame:
-    """Labelled transactions joined to their latest score per model version."""
-    labels = labelled.select("transaction_id", "is_fraud")
+def scored_labelled(labelled: DataFrame, scores: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled transactions joined to their latest score per model version.
+
+    ``carry`` names further columns of the labelled rows to keep.
+    """
+    labels = labelled.select("transaction_id", "is_fraud", *carry)
     return latest_scores(scores).join(labels, "transaction_id")
 
 

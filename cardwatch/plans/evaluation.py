@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators import metrics
+from cardwatch.functions.columns import cents, parse_event_time, ratio, utc_date
+from cardwatch.operators import calibration, metrics
 from cardwatch.operators.scores import latest_scores, predicted_at_own_threshold, scored_labelled
-from cardwatch.session import use_utc
+from cardwatch.session import shared_folder, use_utc
 from cardwatch.sources import tables
 
 VERSION = ["model_version"]
@@ -109,3 +110,42 @@ def approx_score_percentiles_by_version(spark: SparkSession, data_dir: str) -> D
         q.alias("q")).select("model_version", "scored", "flag_rate",
                              *[F.col("q")[i].alias(n) for i, n in
                                enumerate(["p50", "p90", "p99", "p999"])])
+
+
+CAPACITIES = (5, 10, 20, 50, 100, 200)
+
+
+def fraud_caught_by_capacity(spark: SparkSession, data_dir: str,
+                             capacities: tuple[int, ...] = CAPACITIES) -> DataFrame:
+    """Fraud that investigators would catch with each version if they could check only so many a day.
+
+    Each day's transactions are checked from the highest score down.  Every task keeps only the
+    rows within the largest capacity before the shuffle, so a busy day stays small.
+    """
+    use_utc(spark)
+    scored = scored_labelled(tables.labelled_payments(spark, data_dir), tables.model_scores(spark, data_dir),
+                             ("timestamp", "amount"))
+    fraud = F.col("is_fraud") == 1
+    caught = [F.count_if(fraud).alias("frauds"), F.coalesce(F.sum(F.when(fraud, cents(F.col("amount")))),
+                                                            F.lit(0)).alias("lost")]
+    totals = scored.groupBy("model_version").agg(*caught)
+    day = Window.partitionBy("model_version", "_date").orderBy(
+        F.col("fraud_probability").desc(), F.col("amount").desc(), F.col("transaction_id").asc())
+    checked = (scored.withColumn("_date", utc_date(F.unix_seconds(parse_event_time(F.col("timestamp")))))
+               .withColumn("_place", F.row_number().over(day)).where(F.col("_place") <= max(capacities)))
+    within = F.filter(F.array(*map(F.lit, capacities)), lambda capacity: capacity >= F.col("_place"))
+    found = checked.withColumn("capacity", F.explode(within)).groupBy("model_version", "capacity").agg(
+        F.count(F.lit(1)).alias("checked"), *[c.alias(n) for c, n in zip(caught, ("frauds_caught", "_amount"))])
+    return found.join(totals, "model_version").select(
+        "model_version", "capacity", "checked", "frauds_caught",
+        ratio(F.col("frauds_caught"), F.col("checked")).alias("precision"),
+        ratio(F.col("frauds_caught"), F.col("frauds")).alias("fraud_share"),
+        F.col("_amount").cast("double").alias("amount_caught"),
+        ratio(F.col("_amount"), F.col("lost")).alias("amount_share"))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every latest score with the fraud rate that labels show for it, comparable between versions."""
+    shared_folder(spark)
+    latest = latest_scores(tables.model_scores(use_utc(spark), data_dir))
+    return calibration.calibrated(latest, _scored(spark, data_dir))

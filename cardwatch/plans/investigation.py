@@ -39,6 +39,13 @@ def triage_backlog_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.backlog(current_triage_status(spark, data_dir))
 
 
+def investigation_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between triage statuses, with the hours investigations stay before each move."""
+    use_utc(spark)
+    shared_folder(spark)
+    return triage.flow(tables.triage_updates(spark, data_dir))
+
+
 def _with_score(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     score = current_score(tables.model_scores(spark, data_dir)).select(
         "transaction_id", "fraud_probability", "is_fraud_predicted", "threshold_used",
@@ -359,3 +366,34 @@ def fraud_cases(spark: SparkSession, data_dir: str, gap_hours: float = CASE_GAP_
         money_sum(F.col("amount")).alias("flagged_amount"), F.max("fraud_probability").alias("max_probability"),
         F.count_distinct("transaction_city").alias("cities"),
         F.count_if(F.col("triage_status") != "resolved").alias("unresolved"))
+
+
+HIT_WITHIN_DAYS = 14
+
+
+def compromise_points(spark: SparkSession, data_dir: str, days: int = HIT_WITHIN_DAYS) -> DataFrame:
+    """Per date and place (city and merchant category), how many customers were hit by fraud soon after.
+
+    A customer is hit if one of the next ``days`` dates has a flagged transaction of theirs.  ``lift``
+    compares the place with all customers who paid anywhere on that date, so places where cards
+    were copied stand out.
+    """
+    shared_folder(spark)
+    rows = scored_transactions(spark, data_dir).select(
+        "customer_id", utc_date(F.unix_seconds("timestamp")).alias("event_date"), _flagged().alias("flagged"),
+        F.lower("transaction_city").alias("transaction_city"),
+        F.lower("merchant_category").alias("merchant_category")).distinct().checkpoint()
+    # Every flagged date marks the dates before it, so hits are found by equality, not by a range.
+    marked = rows.where("flagged").select("customer_id", "event_date").distinct().select(
+        "customer_id", F.explode(F.sequence(F.date_sub("event_date", days), F.date_sub("event_date", 1)))
+        .alias("event_date")).distinct().withColumn("hit", F.lit(True))
+    visits = rows.where(~F.col("flagged")).drop("flagged").join(marked, ["customer_id", "event_date"], "left")
+    per_date = visits.select("customer_id", "event_date", "hit").distinct().groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("_all"), F.count("hit").alias("_all_hit"))
+    places = visits.where(F.col("transaction_city").isNotNull() & F.col("merchant_category").isNotNull()).groupBy(
+        "event_date", "transaction_city", "merchant_category").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("hit").alias("hit_customers"))
+    expected = F.col("customers") * F.col("_all_hit") / F.col("_all")
+    return places.join(per_date, "event_date").select(
+        *places.columns, expected.alias("expected_hits"),
+        F.try_divide(F.col("hit_customers").cast("double"), expected).alias("lift"))
