@@ -6,12 +6,13 @@ Every public function takes ``(spark, data_dir)``, reads the named tables under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import (cents, haversine_km, money_sum, utc_date, utc_hour,
                                          weekday_sunday_1)
 from cardwatch.operators import cleaning, features
+from cardwatch.operators.patterns import risky_patterns
 from cardwatch.session import fresh_path, shared_folder, use_utc
 from cardwatch.sources import tables
 
@@ -245,6 +246,29 @@ def training_features_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
                                       tables.cardholders(spark, data_dir), profile="trailing")
 
 
+TRAIT_FLAGS = ["is_weekend", "is_night_txn", "is_business_hours", "is_rapid_txn", "is_high_amount",
+               "is_very_high_amount", "exceeds_monthly_limit", "is_unusual_spending", "is_young_customer",
+               "is_senior_customer"]
+
+
+def fraud_patterns(spark: SparkSession, data_dir: str, min_share: str = "0.005",
+                   min_lift: str = "2") -> DataFrame:
+    """Combinations of transaction traits with unusually much fraud, as a start for rules.
+
+    Traits are the merchant category, the device type, the flags that are set, and
+    ``away_from_home`` where the transaction's city isn't the cardholder's.
+    """
+    def place(city: str) -> Column:
+        return F.lower(F.trim(F.col(city)))
+
+    traits = [F.concat(F.lit(f"{name}="), F.col(name)) for name in ("merchant_category", "device_type")]
+    traits += [F.when(F.col(name) == 1, F.lit(name)) for name in TRAIT_FLAGS]
+    traits.append(F.when(place("transaction_city") != place("customer_home_city"), F.lit("away_from_home")))
+    rows = training_features_trailing(spark, data_dir).select(
+        F.array_compact(F.array(*traits)).alias("traits"), (F.col("is_fraud") == 1).alias("positive"))
+    return risky_patterns(rows, min_share, min_lift)
+
+
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 model inputs per serving row, ordered, null-filled and typed."""
     from cardwatch.operators.model_inputs import model_inputs

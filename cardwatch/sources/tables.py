@@ -8,8 +8,10 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PAYMENT_MESSAGES = T.StructType([
@@ -123,6 +125,41 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def read_evolving(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read Parquet batches whose columns differ; absent columns read as null."""
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+def _fitting_type(types: set[T.DataType]) -> T.DataType:
+    """One type for a column whose type changed: text gives way, numbers and times widen."""
+    typed = types - {T.StringType()}
+    if len(typed) <= 1:
+        return next(iter(typed or types))
+    if all(isinstance(t, T.NumericType) for t in typed):
+        return T.LongType() if all(isinstance(t, T.IntegralType) for t in typed) else T.DoubleType()
+    if typed == {T.DateType(), T.TimestampType()}:
+        return T.TimestampType()
+    return T.StringType()
+
+
+def read_evolving(spark: SparkSession, paths: list[str], base: str | None = None) -> DataFrame:
+    """Read Parquet batches whose columns differ as one table, whatever their order.
+
+    Columns are matched by name, and absent ones read as null.  A column whose type changed gets
+    a type that fits all batches; text that doesn't read as that type is null.  With ``base``,
+    the folder that holds the batches, folder names like ``batch=3`` become columns.  Batches
+    with the same columns share one scan, so the plan grows with the changes, not the batches.
+    """
+    alike: dict[tuple[tuple[str, T.DataType], ...], list[str]] = {}
+    for path in sorted(paths):
+        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+        alike.setdefault(tuple(sorted(((f.name, f.dataType) for f in schema), key=lambda f: f[0])), []).append(path)
+    seen: dict[str, set[T.DataType]] = {}
+    for columns in alike:
+        for name, kind in columns:
+            seen.setdefault(name, set()).add(kind)
+    options = {"basePath": base} if base else {}
+    parts = []
+    for columns, group in alike.items():
+        rows = spark.read.options(**options).schema(
+            T.StructType([T.StructField(name, kind) for name, kind in columns])).parquet(*group)
+        known = dict(columns)
+        parts.append(rows.select(*[
+            F.col(name) if name not in known or _fitting_type(seen[name]) == known[name]
+            else F.col(name).try_cast(_fitting_type(seen[name])).alias(name) for name in rows.columns]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -220,3 +220,18 @@ def test_read_evolving_fills_absent_columns(spark):
                           "transaction_id string, amount double, channel string").write.parquet(new)
     rows = {r["transaction_id"]: r for r in read_evolving(spark, [old, new]).collect()}
     assert rows["a"]["channel"] is None and rows["b"]["channel"] == "web"
+
+
+def test_read_evolving_takes_changed_types_in_any_order(spark, tmp_path):
+    from cardwatch.sources.tables import read_evolving
+    frames = ["SELECT 'a' id, '2026-01-02 03:04:05.000006' at, 1 n",
+              "SELECT 2.5D n, timestamp'2026-01-03' at, 'b' id", "SELECT 'c' id, 7L n, 'new' extra"]
+    paths = [str(tmp_path / f"batch={i}") for i in range(3)]
+    for path, query in zip(paths, frames):
+        spark.sql(query).write.parquet(path)
+    columns = ["id", "n", "at"]
+    two = [read_evolving(spark, p, str(tmp_path)).select("batch", *columns) for p in (paths[:2], paths[1::-1])]
+    three = read_evolving(spark, paths[::-1], str(tmp_path))
+    rows = [[tuple(r) for r in df.orderBy("id").collect()] for df in (*two, three.select("batch", *columns))]
+    assert rows[0] == rows[1] == rows[2][:2] and rows[2][2][:3] == (2, "c", 7.0)
+    assert rows[0][0][3].microsecond == 6 and [r["extra"] for r in three.orderBy("id").collect()] == [None, None, "new"]
