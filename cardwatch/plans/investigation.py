@@ -109,23 +109,20 @@ def transactions_in_range(spark: SparkSession, data_dir: str, date_range: str =
     """
     if date_range not in ("today", "7d", "30d", "all"):
         raise ValueError(f"unknown date range {date_range!r}")
-    view = scored_transactions(spark, data_dir)
-    cols = ["transaction_id", "customer_id", "timestamp", "amount", "fraud_probability",
-            "is_fraud_predicted"]
-    if date_range == "all":
-        return view.select(*cols)
-    if as_of is None:
-        as_of = clean_transactions(spark, data_dir).agg(F.max("timestamp")).first()[0]
-    if as_of is None:
-        return view.select(*cols).limit(0)
-    end = F.lit(as_of).cast("timestamp")
-    ts = F.col("timestamp")
-    if date_range == "today":
-        cond = (ts <= end) & (utc_date(F.unix_seconds(ts)) == utc_date(F.unix_seconds(end)))
-    else:
-        days = 7 if date_range == "7d" else 30
-        cond = (ts <= end) & (ts > end - F.expr(f"INTERVAL {days} DAYS"))
-    return view.where(cond).select(*cols)
+    rows = clean_transactions(spark, data_dir).select("transaction_id", "customer_id", "timestamp", "amount")
+    if date_range != "all":
+        if as_of is None:
+            # The rows are cleaned once and then give both the latest time and the result.
+            shared_folder(spark)
+            rows = rows.checkpoint()
+            as_of = rows.agg(F.max("timestamp")).first()[0]
+        end, ts = F.lit(as_of).cast("timestamp"), F.col("timestamp")
+        if date_range == "today":
+            within = utc_date(F.unix_seconds(ts)) == utc_date(F.unix_seconds(end))
+        else:
+            within = ts > end - F.expr(f"INTERVAL {7 if date_range == '7d' else 30} DAYS")
+        rows = rows.where((ts <= end) & within)
+    return _with_score(rows, spark, data_dir).select(*rows.columns, "fraud_probability", "is_fraud_predicted")
 
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +172,17 @@ def fraud_alerts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
                       "model_version", "triage_status")
 
 
+#: Pages that end within this many rows come from each task's top rows, merged in one task.
+TOP_ROWS = 10_000
+
+
 def drill_down_page(spark: SparkSession, data_dir: str, customer_id: str | None = None,
                     merchant_category: str | None = None, min_amount: float | None = None,
                     flagged_only: bool = True, page: int = 0, page_size: int = 50) -> DataFrame:
-    """One page of the filtered view, newest first (then transaction id)."""
+    """One page of the filtered view, newest first (then transaction id).
+
+    Pages beyond ``TOP_ROWS`` rows are numbered by a sort over the whole cluster.
+    """
     view = scored_transactions(spark, data_dir)
     if customer_id is not None:
         view = view.where(F.col("customer_id") == customer_id)
@@ -188,11 +192,15 @@ def drill_down_page(spark: SparkSession, data_dir: str, customer_id: str | None
         view = view.where(F.col("amount") >= min_amount)
     if flagged_only:
         view = view.where(_flagged())
-    ordered = view.orderBy(F.col("timestamp").desc(), F.col("transaction_id").asc())
-    upto = ordered.limit((page + 1) * page_size)
-    w = Window.orderBy(F.col("timestamp").desc(), F.col("transaction_id").asc())
-    numbered = upto.select((F.row_number().over(w) - 1).cast("long").alias("position"), "*")
-    rows = numbered.where(F.col("position") >= page * page_size)
+    view = view.select("transaction_id", "timestamp", "customer_id", "amount", "merchant_category",
+                       "fraud_probability")
+    order, end = [F.col("timestamp").desc(), F.col("transaction_id").asc()], (page + 1) * page_size
+    if end <= TOP_ROWS:
+        numbered = view.orderBy(*order).limit(end).withColumn("_row", F.row_number().over(Window.orderBy(*order)))
+    else:
+        numbered = global_row_number(view, order, "_row")
+    rows = numbered.withColumn("position", (F.col("_row") - 1).cast("long")).where(
+        F.col("position").between(page * page_size, end - 1))
     return _with_status(rows, spark, data_dir).select(
         "position", "transaction_id", "timestamp", "customer_id", "amount", "merchant_category",
         "fraud_probability", "triage_status")
