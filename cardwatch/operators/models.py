@@ -106,10 +106,11 @@ def split_by_time(rows: DataFrame, holdout_share: float = HOLDOUT_SHARE) -> tupl
             numbered.where(F.col("_pos") > cut).drop("_pos"))
 
 
-def matrix(rows: DataFrame, features: list[str] = MODEL_INPUTS) -> DataFrame:
-    """transaction_id, label and the assembled feature vector (inputs filled and typed)."""
+def matrix(rows: DataFrame, features: list[str] = MODEL_INPUTS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """transaction_id, label, the columns of ``carry`` and the feature vector (inputs filled and typed)."""
     assembler = VectorAssembler(inputCols=features, outputCol=FEATURES)
-    return assembler.transform(model_inputs(rows, features, carry=[LABEL])).select("transaction_id", LABEL, FEATURES)
+    return assembler.transform(model_inputs(rows, features, carry=[LABEL, *carry])).select(
+        "transaction_id", LABEL, *carry, FEATURES)
 
 
 def with_class_weights(df: DataFrame, kind: str) -> DataFrame:

@@ -463,3 +463,66 @@ def tune_model(spark: SparkSession, data_dir: str, folds: int = 3,
                          {"best_depth": depth, "best_size": size, "best_roc_auc": auc}, "tuning")
     return spark.createDataFrame([(*r, r == best[r[0]]) for r in sorted(results)],
                                  "model string, depth int, size int, roc_auc double, best boolean")
+
+
+def retraining_backtest(spark: SparkSession, data_dir: str,
+                        forest: M.ForestParams = M.ForestParams()) -> DataFrame:
+    """How well a forest trained up to each week does in that week and every later one.
+
+    One row per model and tested week, so that the loss by age shows how often to retrain.  The
+    features are computed once.  There is one fit per week, and a few of them run at a time.  A
+    week whose earlier rows lack frauds or non-frauds gets no model.
+    """
+    use_utc(spark)
+    root = fresh_path(spark, "backtest")
+    seconds = F.unix_seconds("timestamp")
+    monday = F.date_from_unix_date(utc_day_number(seconds) - weekday_monday_0(seconds))
+    labelled = features.training_features(tables.labelled_payments(spark, data_dir),
+                                          tables.cardholders(spark, data_dir))
+    rows_path, scores_path = os.path.join(root, "rows"), os.path.join(root, "scores")
+    M.matrix(labelled.withColumn("test_week", monday), carry=("test_week",)).write.parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
+    weeks = [tuple(r) for r in rows.groupBy("test_week").agg(
+        F.count(F.lit(1)), F.count_if(F.col(M.LABEL) == 1)).orderBy("test_week").collect()]
+    models, earlier, frauds = [], 0, 0
+    for week, size, positives in weeks:
+        if 0 < frauds < earlier:
+            models.append((week, earlier))
+        earlier, frauds = earlier + size, frauds + positives
+
+    def fit_and_score(setting: tuple) -> None:
+        week, fitted_rows = setting
+        fitted = M.stable_layout(rows.where(F.col("test_week") < week), M.training_partitions(fitted_rows))
+        scores = M.probability(M.fit(fitted, "forest", forest), rows.where(F.col("test_week") >= week))
+        scores.select(F.lit(week).alias("trained_until"), F.lit(fitted_rows).cast("long").alias("fitted_rows"),
+                      "test_week", M.LABEL, "fraud_probability").write.parquet(f"{scores_path}/{week}")
+
+    # The last models learn from the most rows, so they start first.
+    with ThreadPool(TUNE_PARALLELISM) as pool:
+        pool.map(inheritable_thread_target(spark)(fit_and_score), models[::-1], chunksize=1)
+    columns = ["trained_until", "test_week", "age_weeks", "fitted_rows", "rows", "positives", "roc_auc", "pr_auc"]
+    schema = ("trained_until date, test_week date, age_weeks int, fitted_rows long, rows long, positives long, "
+              "roc_auc double, pr_auc double")
+    if not models:
+        return spark.createDataFrame([], schema)
+    scores = spark.read.parquet(*[f"{scores_path}/{week}" for week, _ in models])
+    pair = ["trained_until", "test_week"]
+    sizes = scores.groupBy(*pair, "fitted_rows").agg(F.count(F.lit(1)).alias("rows"),
+                                                     F.count_if(F.col(M.LABEL) == 1).alias("positives"))
+    report_path = os.path.join(root, "report")
+    (sizes.join(metrics.roc_auc(scores, pair).select(*pair, "roc_auc"), pair, "left")
+     .join(metrics.pr_auc(scores, pair).select(*pair, "pr_auc"), pair, "left")
+     .withColumn("age_weeks", (F.date_diff("test_week", "trained_until") / 7).cast("int"))
+     .select(*columns).write.parquet(report_path))
+    report = spark.read.parquet(report_path)
+    log, run_id = os.path.join(shared_folder(spark), "run_log"), M.bundle_version(root)
+    entries: dict[str, dict[str, float | str]] = {}
+    for r in report.orderBy(*pair).collect():
+        entries.setdefault(str(r["trained_until"]), {}).update(
+            {f"{name}_{r['test_week']}": r[name] for name in ("roc_auc", "pr_auc")})
+    for week, fitted_rows in models:
+        name = f"forest_until_{week}"
+        params = {f"{LOG_PREFIX['forest']}_{k}": v for k, v in asdict(forest).items()}
+        M.append_run_log(spark, log, run_id, name, {**params, "fitted_rows": fitted_rows}, "param")
+        M.append_run_log(spark, log, run_id, name, entries[str(week)], "metric")
+    return report
