@@ -123,9 +123,14 @@ def near_matches(postings: DataFrame, rare: DataFrame) -> DataFrame:
 
 
 def _compared(docs: DataFrame, offsets: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document with exact matches: key, n_hit and item_ids."""
-    offsets = saved(offsets.join(items, "item").groupBy("key").agg(
-        F.collect_list(F.struct("offset", "words", "item_ids")).alias("tried")))
+    """Per document with exact matches: key, n_hit and item_ids.
+
+    A document's row holds each of its items once, with the places to try, so a repetitive text
+    adds one number per place and not another copy of the item.
+    """
+    offsets = saved(offsets.groupBy("key", "item").agg(F.collect_list("offset").alias("offsets"))
+                    .join(items, "item").groupBy("key").agg(
+        F.collect_list(F.struct("offsets", "words", "item_ids")).alias("tried")))
     keys = saved(offsets.select("key"))
     chosen = (docs.withColumn("key", _key()).join(ids_side(keys), "key", "left_semi")
               .select("key", words(F.col("text")).alias("own")).join(offsets, "key"))
@@ -133,13 +138,17 @@ def _compared(docs: DataFrame, offsets: DataFrame, items: DataFrame) -> DataFram
     def match(tried: Column) -> Column:
         size = F.size(tried["words"])
         length = F.least(size, F.lit(WINDOW))
-        starts = F.filter(F.sequence(F.lit(0), size - length), lambda start: (
-            (tried["offset"] + start >= 0) & (tried["offset"] + start + length <= F.size("own"))
-            & (F.slice("own", F.greatest(tried["offset"] + start, F.lit(0)) + 1, length)
-               == F.slice(tried["words"], start + 1, length))))
-        return F.struct(F.flatten(F.transform(starts, lambda start: F.sequence(
-            tried["offset"] + start, tried["offset"] + start + length - 1))).alias("hit"),
-            tried["item_ids"].alias("item_ids"))
+
+        def begins(offset: Column) -> Column:
+            """Where windows of the item begin in the document if the item starts at ``offset``."""
+            return F.filter(F.sequence(offset, offset + size - length), lambda at: (
+                (at >= 0) & (at + length <= F.size("own"))
+                & (F.slice("own", F.greatest(at, F.lit(0)) + 1, length)
+                   == F.slice(tried["words"], at - offset + 1, length))))
+
+        found = F.array_distinct(F.flatten(F.transform(tried["offsets"], begins)))
+        return F.struct(F.array_distinct(F.flatten(F.transform(
+            found, lambda at: F.sequence(at, at + length - 1)))).alias("hit"), tried["item_ids"].alias("item_ids"))
 
     return (chosen.select("key", F.filter(F.transform("tried", match),
                                           lambda m: F.size(m["hit"]) > 0).alias("found"))

@@ -284,3 +284,11 @@ def test_token_files_are_counted_across_blocks(spark, tmp_path):
             start = int(end) + 1
     rows = token_counts.count_tokens(spark, str(tmp_path), 0, block_bytes=64).orderBy("file", "document").collect()
     assert [(int(r["file"][-5]), r["start"], r["n_tokens"]) for r in rows] == wanted
+
+
+def test_repetitive_text_is_searched_at_every_place(spark):
+    same = "again " * 40
+    docs = table(spark, [(1, "again " * 20000 + "end"), (2, "again " * 12), (3, "start " + "again " * 13)])
+    items = spark.createDataFrame([("a", same), ("b", "again again end")], "item_id string, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in contamination.benchmark_overlap(docs, items).collect()}
+    assert found == {1: (20001, ["a", "b"]), 2: (0, []), 3: (13, ["a"])}
