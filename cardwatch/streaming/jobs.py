@@ -155,7 +155,7 @@ def _first_per_key(stream: DataFrame, folder: str, key: str, order: list, event_
     spark = stream.sparkSession
     if not path_exists(spark, output):
         return spark.createDataFrame([], stream.select(*columns).schema)
-    return spark.read.schema(stream.select(*columns).schema).parquet(output)
+    return spark.read.schema(stream.select(*columns).schema).parquet(output).select(*columns)
 
 
 ALERT_COLUMNS = ["transaction_id", "model_version", "fraud_probability", "threshold_used",
