@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, features
 from cardwatch.operators.running import with_earlier
-from cardwatch.plans import transactions
+from cardwatch.plans import streams, transactions
+from cardwatch.sources import tables
 from cardwatch.sources.tables import CARDHOLDERS, MODEL_SCORES, PAYMENT_MESSAGES
 from cardwatch.streaming import feature_table, jobs
 from tests.helpers import assert_same_rows, to_pandas
@@ -119,3 +120,14 @@ def test_earlier_rows_add_up_across_partitions(spark):
     for k, t, _ in rows:
         earlier = [v for other, at, v in rows if other == k and at < t]
         assert found[t] == (sum(earlier), max(earlier, default=None))
+
+
+def test_part_files_of_one_landing_are_one_increment(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([("1", 40, "X", 1.0, 1.0, 500, 3)], CARDHOLDERS).write.parquet(os.path.join(folder, "cardholders.parquet"))
+    payments = spark.createDataFrame([message(d, payment(f"t{d}", d)) for d in range(1, 7)], PAYMENT_MESSAGES)
+    payments.repartition(3).write.parquet(os.path.join(folder, "payment_messages.parquet"))
+    serving = to_pandas(features.serving_features(cleaning.clean_transactions(payments), tables.cardholders(spark, folder)))
+    found = to_pandas(streams.incremental_features(spark, folder))
+    assert set(found["batch_id"]) == {0}
+    assert_same_rows(found.drop(columns="batch_id"), serving, ["transaction_id"])
