@@ -12,6 +12,7 @@ from cardwatch.plans import streams, transactions
 from cardwatch.sources import tables
 from cardwatch.sources.tables import CARDHOLDERS, MODEL_SCORES, PAYMENT_MESSAGES
 from cardwatch.streaming import feature_table, jobs
+from cardwatch.streaming.sources import job_folder
 from tests.helpers import assert_same_rows, to_pandas
 
 #: Made up: an object that closes the array it might be checked in, and other near misses.
@@ -131,3 +132,7 @@ def test_part_files_of_one_landing_are_one_increment(spark, tmp_path):
     found = to_pandas(streams.incremental_features(spark, folder))
     assert set(found["batch_id"]) == {0}
     assert_same_rows(found.drop(columns="batch_id"), serving, ["transaction_id"])
+    for job, stored in ((streams.upsert_features, "upsert_features"),):
+        assert_same_rows(to_pandas(job(spark, folder)), serving, ["transaction_id"])
+        merges = os.listdir(os.path.join(job_folder(spark, stored, folder, feature_table.LOGIC_VERSION), "history"))
+        assert [name for name in merges if name.startswith("batch_id=")] == ["batch_id=0"]
