@@ -132,7 +132,7 @@ def test_part_files_of_one_landing_are_one_increment(spark, tmp_path):
     found = to_pandas(streams.incremental_features(spark, folder))
     assert set(found["batch_id"]) == {0}
     assert_same_rows(found.drop(columns="batch_id"), serving, ["transaction_id"])
-    for job, stored in ((streams.upsert_features, "upsert_features"),):
+    for job, stored in ((streams.upsert_features, "upsert_features"), (streams.stream_transaction_features, "stream_transaction_features")):
         assert_same_rows(to_pandas(job(spark, folder)), serving, ["transaction_id"])
         merges = os.listdir(os.path.join(job_folder(spark, stored, folder, feature_table.LOGIC_VERSION), "history"))
         assert [name for name in merges if name.startswith("batch_id=")] == ["batch_id=0"]
