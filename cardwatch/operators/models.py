@@ -78,13 +78,17 @@ class Bundle:
         return os.path.join(self.path, kind)
 
 
-# Rows per training partition: tree learners run several jobs per tree level, so
-# small inputs train fastest in few partitions; large inputs spread out.
-ROWS_PER_TRAINING_PARTITION = 200_000
+# Tree learners run several jobs per tree level: small inputs train fastest in few partitions, and
+# larger ones as soon as many cores share them.  The number doesn't depend on the cluster, as models do on it.
+ROWS_PER_TRAINING_PARTITION = 10_000
+TRAINING_PARTITIONS = 24
+MOST_ROWS_PER_TRAINING_PARTITION = 400_000
 
 
 def training_partitions(rows: int) -> int:
-    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    """One partition per 10,000 rows up to 24 of them, and more only where these would get too large."""
+    return max(1, min(rows // ROWS_PER_TRAINING_PARTITION, TRAINING_PARTITIONS),
+               -(-rows // MOST_ROWS_PER_TRAINING_PARTITION))
 
 
 def stable_layout(df: DataFrame, partitions: int) -> DataFrame:

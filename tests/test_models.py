@@ -247,3 +247,10 @@ def test_only_a_better_candidate_is_published(spark, data_root, tmp_path):
         assert {r["rows"] for r in found.values()} == {holdout.count()}
         newest = M.published_bundle(spark, jobs.published_path(spark))
         assert newest.selected_model == best and M.score(holdout, newest).count() == holdout.count()
+
+
+def test_training_rows_are_shared_by_many_cores():
+    assert M.training_partitions(0) == M.training_partitions(12_800) == 1
+    assert M.training_partitions(128_000) == 12
+    assert M.training_partitions(1_280_000) == 24
+    assert M.training_partitions(40_000_000) == 100
