@@ -1,12 +1,11 @@
-"""Tree-ensemble fraud models on MLlib: training, bundles, scoring and reports.
+"""Tree-ensemble fraud models: training, bundles, scoring and reports.
 
 Training rows are feature rows with the 22 model inputs (nulls as 0).  The
 random forest weighs each class by ``n / (2 n_c)``; the boosted model weighs
 positives by negatives / positives.  A bundle stores both fitted models, the
 ordered feature names, the feature profile, the chosen model and threshold,
-and a version, as a folder of MLlib model directories plus ``bundle.json``.
-Scoring is ``VectorAssembler`` + ``model.transform`` on executors; no rows are
-collected.
+and a version, as a folder with one table per model plus ``bundle.json``.
+Scoring runs on executors; no rows are collected.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import math
 import os
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +26,10 @@ from pyspark.sql import functions as F
 from cardwatch.operators.features import MODEL_INPUTS
 from cardwatch.operators.model_inputs import model_inputs
 from cardwatch.operators.ranking import global_row_number
+from cardwatch.operators.trees import Growth, TreeModel, fit_trees
 from cardwatch.session import path_exists
 
 LABEL = "is_fraud"
-WEIGHT = "_weight"
 FEATURES = "_features"
 HOLDOUT_SHARE = 0.2
 MODEL_KINDS = ("forest", "boosted")
@@ -50,9 +49,8 @@ class ForestParams:
 class BoostedParams:
     """Gradient-boosted trees settings (positives weighted negatives / positives).
 
-    At least 3 rows per child and 80% of the features considered per split
-    regularise the deep trees the way a minimum child weight and column
-    subsampling do.
+    Deep trees are regularised by 80% of the features considered per split and by a
+    least size of 3 per child, counted in curvature of the loss (a minimum child weight).
     """
     max_iter: int = 300
     max_depth: int = 8
@@ -117,92 +115,83 @@ def matrix(rows: DataFrame, features: list[str] = MODEL_INPUTS, carry: tuple[str
         "transaction_id", LABEL, *carry, FEATURES)
 
 
-def with_class_weights(df: DataFrame, kind: str) -> DataFrame:
-    """Add the training weight column for ``kind`` from the class counts."""
+def class_weights(df: DataFrame, kind: str) -> tuple[float, float]:
+    """The training weights of both classes for ``kind``, from the class counts."""
     counts = {r[LABEL]: r["n"] for r in df.groupBy(LABEL).agg(F.count("*").alias("n")).collect()}
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     if n0 == 0 or n1 == 0:
         raise ValueError("training rows must contain both classes")
     if kind == "forest":
         n = n0 + n1
-        w0, w1 = n / (2.0 * n0), n / (2.0 * n1)
-    else:
-        w0, w1 = 1.0, n0 / n1
-    return df.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0)))
+        return n / (2.0 * n0), n / (2.0 * n1)
+    return 1.0, n0 / n1
+
+
+def _inputs_per_split(subset: str, inputs: int) -> int:
+    """How many of the inputs a split may use: their square root or a share of them, rounded up."""
+    return math.ceil(math.sqrt(inputs) if subset == "sqrt" else float(subset) * inputs)
 
 
 def fit(df: DataFrame, kind: str, forest: ForestParams = ForestParams(),
-        boosted: BoostedParams = BoostedParams()):
+        boosted: BoostedParams = BoostedParams()) -> TreeModel:
     """Fit one model kind on a matrix with label and features."""
-    weighted = with_class_weights(df, kind).withColumn(LABEL, F.col(LABEL).cast("double"))
-    if kind == "forest":
-        learner = RandomForestClassifier(
-            labelCol=LABEL, featuresCol=FEATURES, weightCol=WEIGHT, numTrees=forest.num_trees,
-            maxDepth=forest.max_depth, minInstancesPerNode=forest.min_instances_per_node,
-            featureSubsetStrategy=forest.feature_subset, seed=forest.seed)
-    elif kind == "boosted":
-        learner = GBTClassifier(
-            labelCol=LABEL, featuresCol=FEATURES, weightCol=WEIGHT, maxIter=boosted.max_iter,
-            maxDepth=boosted.max_depth, stepSize=boosted.step_size,
-            subsamplingRate=boosted.subsampling_rate,
-            minInstancesPerNode=boosted.min_instances_per_node,
-            featureSubsetStrategy=boosted.feature_subset, seed=boosted.seed, checkpointInterval=10)
-    else:
+    if kind not in MODEL_KINDS:
         raise ValueError(f"unknown model kind {kind!r}")
-    return learner.fit(weighted)
+    params = forest if kind == "forest" else boosted
+    growth = Growth(params.max_depth, params.min_instances_per_node,
+                    _inputs_per_split(params.feature_subset, len(MODEL_INPUTS)), class_weights(df, kind), params.seed)
+    if kind == "forest":
+        return fit_trees(df, LABEL, FEATURES, growth, forest.num_trees)
+    return fit_trees(df, LABEL, FEATURES, growth, boosted.max_iter, boosted.step_size, boosted.subsampling_rate)
 
 
 def probability(model, df: DataFrame) -> DataFrame:
     """Add ``fraud_probability`` = P(class 1) from a fitted classifier."""
-    scored = model.transform(df)
-    return scored.withColumn("fraud_probability",
-                             vector_to_array(F.col("probability")).getItem(1))
-
-
-def _first_rounds(spark: SparkSession, model: GBTClassificationModel,
-                  rounds: int) -> GBTClassificationModel:
-    """The boosted model as it was after its first ``rounds`` rounds."""
-    whole = model._java_obj
-    return GBTClassificationModel(spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"{model.uid}_{rounds}", whole.trees()[:rounds], whole.treeWeights()[:rounds])
-    ).setFeaturesCol(FEATURES)
+    if isinstance(model, TreeModel):
+        found = model.scores(df.sparkSession, FEATURES, [len(model.trees)])
+    else:
+        df = model.transform(df)
+        found = vector_to_array(F.col("probability"))
+    return df.withColumn("fraud_probability", found.getItem(0 if isinstance(model, TreeModel) else 1))
 
 
 def scores_by_size(fitted: DataFrame, scored: DataFrame, kind: str, sizes: list[int],
                    forest: ForestParams, boosted: BoostedParams) -> DataFrame:
     """Rows of ``scored`` with their probability under models of several sizes.
 
-    One row per input row and size: is_fraud, size, fraud_probability.  Boosted models are
-    the first rounds of one fit.  Forests grow by further trees with a seed of their own, so
-    no tree is fitted twice.
+    One row per input row and size: is_fraud, size, fraud_probability.  Smaller models are the
+    first trees of one fit.
     """
     sizes = sorted(sizes)
-    columns, votes = [], F.lit(0.0)
-    if kind == "boosted":
-        whole = fit(fitted, kind, forest, replace(boosted, max_iter=sizes[-1]))
-    for size, smaller in zip(sizes, [0] + sizes):
-        raw, probability_of = f"_raw_{size}", f"_probability_{size}"
-        if kind == "boosted":
-            model = _first_rounds(scored.sparkSession, whole, size)
-            value = vector_to_array(F.col(probability_of)).getItem(1)
-        else:
-            model = fit(fitted, kind, replace(forest, num_trees=size - smaller,
-                                              seed=forest.seed + smaller), boosted)
-            # Each tree adds its class shares to the raw prediction.
-            votes = votes + vector_to_array(F.col(raw)).getItem(1)
-            value = votes / size
-        model.setRawPredictionCol(raw).setProbabilityCol(probability_of).setPredictionCol("")
-        scored = model.transform(scored)
-        columns.append(F.struct(F.lit(size).alias("size"), value.alias("fraud_probability")))
-    return scored.select(LABEL, F.inline(F.array(*columns)))
+    model = fit(fitted, kind, replace(forest, num_trees=sizes[-1]), replace(boosted, max_iter=sizes[-1]))
+    return scored.select(LABEL, F.arrays_zip(
+        F.array(*map(F.lit, sizes)).alias("size"),
+        model.scores(scored.sparkSession, FEATURES, sizes).alias("fraud_probability")).alias("_found")).select(
+        LABEL, F.inline("_found"))
 
 
 def load_model(kind: str, path: str):
+    """A saved model; bundles published by earlier versions of this library hold MLlib models."""
+    spark = SparkSession.builder.getOrCreate()
+    if not path_exists(spark, os.path.join(path, "metadata")):
+        return TreeModel.load(spark, path)
     if kind == "forest":
         return RandomForestClassificationModel.load(path)
     return GBTClassificationModel.load(path)
 
 
+def save_model(model, path: str) -> None:
+    if isinstance(model, TreeModel):
+        model.save(SparkSession.builder.getOrCreate(), path)
+    else:
+        model.write().overwrite().save(path)
+
+
+def importances(model) -> list[float]:
+    """Importance of each input in a fitted model, not normalised."""
+    return (model.importances() if isinstance(model, TreeModel) else model.featureImportances.toArray()).tolist()
+
+
 def bundle_version(key: str) -> str:
     return "bundle-" + hashlib.sha1(key.encode()).hexdigest()[:12]
 
@@ -210,7 +199,7 @@ def bundle_version(key: str) -> str:
 def save_bundle(bundle: Bundle, models: dict) -> None:
     """Save the models that are not under the bundle's path yet, then its description."""
     for kind, model in models.items():
-        model.write().overwrite().save(bundle.model_path(kind))
+        save_model(model, bundle.model_path(kind))
     meta = asdict(bundle)
     meta.pop("path")
     spark = SparkSession.getActiveSession()

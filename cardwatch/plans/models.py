@@ -117,11 +117,17 @@ def fit_once(spark: SparkSession, run: Training, *kinds: str) -> None:
         return
     fitted = _read_matrix(spark, run.fitted_path).persist(StorageLevel.MEMORY_AND_DISK)
     holdout = _read_matrix(spark, run.holdout_path)
-    for kind in missing:
+
+    def fit_and_score(kind: str) -> None:
         model = M.fit(fitted, kind, run.forest, run.boosted)
-        model.write().overwrite().save(os.path.join(run.bundle_path, kind))
+        M.save_model(model, os.path.join(run.bundle_path, kind))
         M.probability(model, holdout).select("transaction_id", M.LABEL, "fraud_probability") \
             .write.mode("overwrite").parquet(run.holdout_scores_path(kind))
+
+    # Boosting is a long row of short jobs, which leaves most cores to the forest.
+    with ThreadPool(len(missing)) as pool:
+        pool.map(inheritable_thread_target(spark)(fit_and_score), missing, chunksize=1)
+    for kind in missing:
         params = asdict(run.forest if kind == "forest" else run.boosted)
         M.append_run_log(spark, run.run_log, run.run_id, kind,
                          {f"{LOG_PREFIX[kind]}_{k}": v for k, v in params.items()}, "param")
@@ -398,7 +404,7 @@ def feature_importance(spark: SparkSession, data_dir: str,
     rows = []
     for kind in M.MODEL_KINDS:
         model = M.load_model(kind, run.bundle.model_path(kind))
-        values = model.featureImportances.toArray().tolist()
+        values = M.importances(model)
         total = sum(values)
         values = [v / total if total > 0 else 0.0 for v in values]
         for name, v in zip(run.bundle.features, values):
