@@ -2,7 +2,7 @@
 
 Raw payment log records become clean, deduplicated transactions; transactions
 become customer features (calendar flags, velocity, trailing 24-hour and
-30-day spend); labelled history trains tree ensembles with MLlib; stored
+30-day spend); labelled history trains tree ensembles; stored
 scores feed evaluation, threshold choice, alerting and investigator tables.
 Every job is a DataFrame transformation that Spark plans and distributes.
 """
