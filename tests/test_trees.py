@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cardwatch.operators import models as M
+from cardwatch.operators import trees
 from cardwatch.operators.trees import Growth, TreeModel, fit_trees
 
 
@@ -59,3 +60,22 @@ def test_models_of_older_bundles_still_score(rows, tmp_path):
     assert not isinstance(loaded, TreeModel)
     assert M.probability(loaded, rows).where(~F.col("fraud_probability").between(0, 1)).count() == 0
     assert len(M.importances(loaded)) == 3
+
+
+def test_a_moderate_number_of_rows_needs_no_job_per_level_of_a_boosted_tree(spark, rows):
+    growth, spread = Growth(4, 3, 3, (1.0, 2.0), 42), rows.repartition(5, "transaction_id").persist()
+    spread.count()
+    spark.sparkContext.setJobGroup("boosted-fit", "jobs of one fit")
+    fit_trees(spread, M.LABEL, M.FEATURES, growth, 30, step=0.15)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosted-fit")
+    assert 0 < len(jobs) < 10  # 30 trees of depth 4 have 120 levels
+
+
+def test_more_rows_are_spread_and_give_the_same_boosted_trees(rows, monkeypatch):
+    growth, spread = Growth(4, 3, 3, (1.0, 2.0), 42), rows.repartition(5, "transaction_id")
+    together = fit_trees(spread, M.LABEL, M.FEATURES, growth, 30, step=0.15, share=0.8)
+    monkeypatch.setattr(trees, "BOOSTED_ROWS_IN_ONE_TASK", 1000)
+    apart = fit_trees(spread, M.LABEL, M.FEATURES, growth, 30, step=0.15, share=0.8)
+    for a, b in zip(together.trees, apart.trees, strict=True):
+        assert (a.feature == b.feature).all() and (a.cut == b.cut).all() and (a.value == b.value).all()
