@@ -14,7 +14,7 @@ depend on the order of summing, so equal partitions give equal models on any clu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -73,10 +73,14 @@ class Tree:
         self.value = np.zeros(2 ** depth)
         self.open = np.zeros(1, np.int64)  # nodes of the current level that may be split
 
-    def nodes(self, bins: np.ndarray, level: int, rows: np.ndarray) -> np.ndarray:
-        """The node of each row within ``level``; ``bins`` has one line per input."""
-        at = np.zeros(len(rows), np.int64)
-        for above in range(level):
+    def nodes(self, bins: np.ndarray, level: int, rows: np.ndarray, start: int = 0,
+              at: np.ndarray | None = None) -> np.ndarray:
+        """The node of each row within ``level``; ``bins`` has one line per input.
+
+        Rows whose nodes ``at`` of the level ``start`` are known go on from there.
+        """
+        at = np.zeros(len(rows), np.int64) if at is None else at
+        for above in range(start, level):
             at = self.below(bins, above, rows, at)
         return at
 
@@ -189,8 +193,11 @@ def _binned(lines: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Binned rows with their labels; boosting adds margins, the loss around them and the rows drawn for a round."""
-    place: tuple[int, int]
+    """Binned rows with their labels; boosting adds margins, the loss around them and the rows drawn for a round.
+
+    ``parts`` has the partition, the place in it and the number of rows that share a random draw.
+    """
+    parts: list[tuple[int, int, int]]
     bins: np.ndarray
     label: np.ndarray
     margin: np.ndarray | None = None
@@ -198,6 +205,11 @@ class Block:
     curvature: np.ndarray | None = None
     drawn: np.ndarray | None = None
 
+    def draws(self, seed: int, number: int, draw: Callable[[np.random.Generator, int], np.ndarray]) -> np.ndarray:
+        """What ``draw`` gives for the rows and the tree ``number``."""
+        return np.concatenate([draw(np.random.default_rng([seed, number, partition, place]), size)
+                               for partition, place, size in self.parts])
+
 
 def _blocks(rows: DataFrame, cuts: list[np.ndarray]) -> RDD:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +221,7 @@ def _blocks(rows: DataFrame, cuts: list[np.ndarray]) -> RDD:
 
     def opened(partition: int, parts: Iterator) -> Iterator[Block]:
         for i, (label, bins) in enumerate(parts):
-            yield Block((partition, i), np.frombuffer(bins, np.uint8).reshape(len(cuts), -1),
+            yield Block([(partition, i, len(label))], np.frombuffer(bins, np.uint8).reshape(len(cuts), -1),
                         np.frombuffer(label, np.uint8))
 
     return rows.mapInArrow(packed, "label binary, bins binary").rdd.mapPartitionsWithIndex(opened)
@@ -229,8 +241,7 @@ def _forest_totals(blocks: list[Block], trees: list[Tree], level: int,
         sums = np.zeros((inputs.shape[1], len(inputs) * BINS))
         for block in blocks:
             width = len(block.label)
-            copies = _POISSON[np.random.default_rng([growth.seed, number, *block.place]).integers(
-                0, 65536, width, np.uint16)]
+            copies = _POISSON[block.draws(growth.seed, number, lambda r, size: r.integers(0, 65536, size, np.uint16))]
             rows = np.flatnonzero(copies)
             node = place[tree.nodes(block.bins, level, rows)]
             if len(tree.open) < 2 ** level:
@@ -266,54 +277,68 @@ def _grow_forest(blocks: RDD, size: int, width: int, growth: Growth) -> list[Tre
 
 # Boosted trees
 
-def _advanced(block: Block, trees: list[Tree], step: float, number: int, growth: Growth,
-              share: float) -> Block:
-    """The block before round ``number``: margins with ``trees`` added, the logistic loss there, drawn rows."""
+def _margin(block: Block, trees: list[Tree], step: float) -> np.ndarray:
+    """The margins of the rows with ``trees`` added."""
     margin = np.zeros(len(block.label)) if block.margin is None else block.margin
     rows = np.arange(len(margin))
     for tree in trees:
         margin = margin + step * tree.value[tree.nodes(block.bins, tree.depth, rows)]
+    return margin
+
+
+def _advanced(block: Block, margin: np.ndarray, number: int, growth: Growth, share: float) -> Block:
+    """The block before round ``number``, with the logistic loss around its new margins and the rows drawn."""
     expected = 1 / (1 + np.exp(-margin))
     weight = np.where(block.label, *growth.class_weights[::-1]) * GRAIN
     slope = np.round(weight * (block.label - expected)) / GRAIN
     curvature = np.round(weight * expected * (1 - expected)) / GRAIN
-    drawn = np.random.default_rng([growth.seed, number, *block.place]).random(len(margin), np.float32) < share
+    drawn = block.draws(growth.seed, number, lambda r, size: r.random(size, np.float32)) < share
     return replace(block, margin=margin, slope=slope, curvature=curvature, drawn=drawn)
 
 
-def _by_bin(lines: np.ndarray, node: np.ndarray, nodes: int, weights: tuple[np.ndarray, ...]) -> np.ndarray:
+def _in_pairs(bins: np.ndarray) -> np.ndarray:
+    """Two inputs to a line: the bins of both as one number."""
+    pairs = bins[::2] * np.uint16(BINS)
+    pairs[:len(bins) // 2] += bins[1::2]
+    return pairs
+
+
+def _by_bin(pairs: np.ndarray, node: np.ndarray, nodes: int, weights: tuple[np.ndarray, ...]) -> np.ndarray:
     """Each of ``weights`` summed by input, node and bin."""
-    if len(node) < nodes * BINS ** 2:
+    found = []
+    if len(node) < nodes * BINS ** 2 // 4:
         first, size = node * BINS, nodes * BINS
-        sums = [[np.bincount(cell, w, size) for w in weights] for cell in (first + line for line in lines)]
-        return np.array(sums).swapaxes(0, 1).reshape(len(weights), -1, nodes, BINS)
-    # With rows enough, two inputs are summed at a time, by both of their bins.
-    found, first, size = [], node * BINS ** 2, nodes * BINS ** 2
-    for one, other in zip(lines[::2], lines[1::2]):
-        cell = first + (one * np.uint16(BINS) + other)
+        for line in pairs:
+            for cell in (first + line // BINS, first + line % BINS):
+                found.append([np.bincount(cell, w, size).reshape(nodes, BINS) for w in weights])
+        return np.array(found).swapaxes(0, 1)
+    # With rows enough, both inputs of a pair are summed at once.
+    first, size = node * BINS ** 2, nodes * BINS ** 2
+    for line in pairs:
+        cell = first + line
         both = np.array([np.bincount(cell, w, size) for w in weights]).reshape(len(weights), nodes, BINS, BINS)
         found += [both.sum(axis=3), both.sum(axis=2)]
-    if len(lines) % 2:
-        cell = node * BINS + lines[-1]
-        found.append(np.array([np.bincount(cell, w, nodes * BINS) for w in weights]).reshape(-1, nodes, BINS))
     return np.stack(found, axis=1)
 
 
-def _boosted_totals(blocks: list[Block], at: Iterable[np.ndarray], level: int,
+def _boosted_totals(parts: Iterable[tuple[Block, np.ndarray, np.ndarray]], level: int,
                     nodes: np.ndarray) -> np.ndarray | None:
-    """Curvatures and slopes of the drawn rows by node, input and bin; ``at`` has their nodes by block."""
-    if not blocks:
-        return None
+    """Curvatures and slopes of the drawn rows by node, input and bin.
+
+    ``parts`` has the blocks, their bins in pairs, and the nodes that all their rows are at.
+    """
     place = np.full(2 ** level, -1)
     place[nodes] = np.arange(len(nodes))
-    parts = []
-    for block, node in zip(blocks, at):
-        node = place.take(node)
-        used = node >= 0
-        rows = np.flatnonzero(block.drawn)[used]
-        parts.append((block.bins.take(rows, axis=1), node[used], block.curvature.take(rows), block.slope.take(rows)))
-    lines, node, curvature, slope = (np.concatenate(x, axis=-1) for x in zip(*parts))
-    return _by_bin(lines, node, len(nodes), (curvature, slope)).swapaxes(1, 2)
+    found = []
+    for block, pairs, at in parts:
+        node = place.take(at)
+        rows = np.flatnonzero((node >= 0) & block.drawn)
+        found.append((pairs.take(rows, axis=1), node.take(rows), block.curvature.take(rows), block.slope.take(rows)))
+        width = len(block.bins)
+    if not found:
+        return None
+    pairs, node, curvature, slope = (np.concatenate(x, axis=-1) for x in zip(*found))
+    return _by_bin(pairs, node, len(nodes), (curvature, slope))[:, :width].swapaxes(1, 2)
 
 
 def _sum(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
@@ -325,20 +350,21 @@ class _Here:
     """Boosted rows of one partition, within its task."""
 
     def __init__(self, blocks: list[Block], growth: Growth, step: float, share: float):
-        self.settings = growth, share
-        self.step = step
-        self.blocks = [_advanced(b, [], step, 0, growth, share) for b in blocks]
+        self.settings, self.step = (growth, share), step
+        block = Block([part for b in blocks for part in b.parts], np.concatenate([b.bins for b in blocks], axis=1),
+                      np.concatenate([b.label for b in blocks]))
+        self.pairs, self.rows = _in_pairs(block.bins), np.arange(len(block.label))
+        self.block = _advanced(block, _margin(block, [], step), 0, *self.settings)
 
     def totals(self, tree: Tree, level: int, nodes: np.ndarray) -> np.ndarray:
-        drawn = [np.flatnonzero(b.drawn) for b in self.blocks]
-        if level == 0:
-            self.at = [np.zeros(len(rows), np.int64) for rows in drawn]
-        else:
-            self.at = [tree.below(b.bins, level - 1, rows, at) for b, rows, at in zip(self.blocks, drawn, self.at)]
-        return _boosted_totals(self.blocks, self.at, level, nodes)
+        known = (level - 1, self.at) if level else ()
+        self.level, self.at = level, tree.nodes(self.block.bins, level, self.rows, *known)
+        return _boosted_totals([(self.block, self.pairs, self.at)], level, nodes)
 
     def advance(self, trees: list[Tree]) -> None:
-        self.blocks = [_advanced(b, trees[-1:], self.step, len(trees), *self.settings) for b in self.blocks]
+        leaves = trees[-1].nodes(self.block.bins, trees[-1].depth, self.rows, self.level, self.at)
+        margin = self.block.margin + self.step * trees[-1].value[leaves]
+        self.block = _advanced(self.block, margin, len(trees), *self.settings)
 
 
 class _Spread:
@@ -351,17 +377,16 @@ class _Spread:
     def _after(self, blocks: RDD, trees: list[Tree], number: int) -> RDD:
         settings, step = self.settings, self.step
         if len(trees) < 2:
-            after = blocks.map(lambda b: _advanced(b, trees, step, number, *settings))
+            after = blocks.map(lambda b: _advanced(b, _margin(b, trees, step), number, *settings))
         else:
             grown = blocks.context.broadcast(trees)
-            after = blocks.map(lambda b: _advanced(b, grown.value, step, number, *settings))
+            after = blocks.map(lambda b: _advanced(b, _margin(b, grown.value, step), number, *settings))
         return after.persist(StorageLevel.MEMORY_AND_DISK)
 
     def totals(self, tree: Tree, level: int, nodes: np.ndarray) -> np.ndarray:
         def summed(part: Iterator[Block]) -> list[np.ndarray | None]:
-            blocks = list(part)
-            at = (tree.nodes(b.bins, level, np.flatnonzero(b.drawn)) for b in blocks)
-            return [_boosted_totals(blocks, at, level, nodes)]
+            return [_boosted_totals(((b, _in_pairs(b.bins), tree.nodes(b.bins, level, np.arange(len(b.label))))
+                                     for b in part), level, nodes)]
 
         parts = self.blocks.mapPartitions(summed)
         if parts.getNumPartitions() > MOST_TOTALS_AT_ONCE:

@@ -79,3 +79,17 @@ def test_more_rows_are_spread_and_give_the_same_boosted_trees(rows, monkeypatch)
     apart = fit_trees(spread, M.LABEL, M.FEATURES, growth, 30, step=0.15, share=0.8)
     for a, b in zip(together.trees, apart.trees, strict=True):
         assert (a.feature == b.feature).all() and (a.cut == b.cut).all() and (a.value == b.value).all()
+
+
+@pytest.mark.parametrize("nodes", [1, 40])
+def test_totals_of_paired_inputs_are_plain_sums(nodes):
+    draw = np.random.default_rng(0)
+    bins, at = draw.integers(0, trees.BINS, (5, 2000)).astype(np.uint8), draw.integers(0, nodes, 2000)
+    block = trees.Block([(0, 0, 2000)], bins, np.zeros(2000, np.uint8), drawn=draw.random(2000) < 0.8,
+                        curvature=draw.integers(0, 9, 2000).astype(float), slope=draw.integers(-9, 9, 2000).astype(float))
+    found = trees._boosted_totals([(block, trees._in_pairs(bins), at)], 6, np.arange(nodes))
+    wanted = np.zeros((2, nodes, 5, trees.BINS))
+    for row in np.flatnonzero(block.drawn):
+        for column in range(5):
+            wanted[:, at[row], column, bins[column, row]] += block.curvature[row], block.slope[row]
+    assert (found == wanted).all()
